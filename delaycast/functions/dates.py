@@ -14,23 +14,9 @@ US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
 MICROS_PER_DAY = 86_400_000_000
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
-
-
-def _instant(text: Column, pattern: str, y: int, m: int, d: int,
-             hh: int | None = None, mi: int | None = None, ss: int | None = None) -> Column:
-    zero = F.lit(0)
-    return F.when(
-        text.rlike(pattern),
-        F.try_make_timestamp(
-            _part(text, pattern, y), _part(text, pattern, m), _part(text, pattern, d),
-            _part(text, pattern, hh) if hh else zero,
-            _part(text, pattern, mi) if mi else zero,
-            _part(text, pattern, ss) if ss else zero,
-            F.lit("UTC"),
-        ),
-    )
+# Every accepted form rewritten to ``yyyy-MM-dd[ HH:mm:ss]`` before one extraction.
+_US_TO_ISO = (US_DATE, "$3-$1-$2")
+_ISO_ANY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
 
 
 def parse_history_instant(c: str | Column) -> Column:
@@ -40,18 +26,24 @@ def parse_history_instant(c: str | Column) -> Column:
     ``MM/dd/yyyy``; the value must name a real calendar day and time.  A date
     alone is midnight UTC.
     """
-    text = strip_ws(c)
-    return F.coalesce(
-        _instant(text, ISO_DATE, 1, 2, 3),
-        _instant(text, ISO_DATETIME, 1, 2, 3, 4, 5, 6),
-        _instant(text, US_DATE, 3, 1, 2),
+    iso = F.regexp_replace(strip_ws(c), *_US_TO_ISO)
+    parts = F.split(iso, "[- :]")
+
+    def part(i: int) -> Column:
+        return F.try_element_at(parts, F.lit(i)).try_cast("int")
+
+    return F.when(
+        iso.rlike(_ISO_ANY),
+        F.try_make_timestamp(part(1), part(2), part(3),
+                             F.coalesce(part(4), F.lit(0)), F.coalesce(part(5), F.lit(0)),
+                             F.coalesce(part(6), F.lit(0)), F.lit("UTC")),
     )
 
 
 def parse_iso_date(c: str | Column, trim: bool = True) -> Column:
     """Calendar date of a ``yyyy-MM-dd`` text naming a real day, else null."""
     text = strip_ws(c) if trim else col_(c)
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def utc_date(ts: str | Column) -> Column:

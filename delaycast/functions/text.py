@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from ..config import NULL_TOKENS, UNKNOWN
 
-# Outer white space as Python's str.strip sees it: every Unicode white-space
-# character (tab, no-break space, ideographic space, ...) plus the four ASCII
-# separator controls U+001C..U+001F.
-_WS_CLASS = r"[\s\x{1c}-\x{1f}]"
-STRIP_PATTERN = rf"(?U)^{_WS_CLASS}+|{_WS_CLASS}+$"
+# Outer white space as Python's str.strip sees it: the Unicode White_Space
+# characters (tab, line breaks, no-break space, the U+2000 spaces, ideographic
+# space, ...) plus the four ASCII separator controls U+001C..U+001F.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number: optional sign, digits with optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -28,13 +31,12 @@ def col_(c: str | Column) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing Unicode white space; inner text is kept."""
-    return F.regexp_replace(col_(c), STRIP_PATTERN, "")
+    return F.btrim(col_(c), F.lit(WHITESPACE))
 
 
 def normalize_category(c: str | Column) -> Column:
     """Stripped text; null, empty or blank becomes ``Unknown``.  Case is kept."""
-    stripped = strip_ws(c)
-    return F.when(stripped.isNull() | (stripped == ""), F.lit(UNKNOWN)).otherwise(stripped)
+    return F.coalesce(F.nullif(strip_ws(c), F.lit("")), F.lit(UNKNOWN))
 
 
 def is_finite(c: str | Column) -> Column:

@@ -25,10 +25,16 @@ _LOG_SCHEMA = T.StructType([
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, fresh: bool = False):
+        """``fresh`` marks a path this run has just chosen, so nothing is probed.
+
+        The table assumes a single writer; the resolved generation is cached.
+        """
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._generation: int | None = None
+        self._resolved = fresh
 
     @property
     def _log_path(self) -> str:
@@ -39,12 +45,15 @@ class SnapshotTable:
 
     def generation(self) -> int | None:
         """Newest recorded generation, or None for a table that does not exist."""
-        try:
-            row = (self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
-                   .agg(F.max("generation")).first())
-        except AnalysisException:
-            return None
-        return None if row is None else row[0]
+        if not self._resolved:
+            try:
+                row = (self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
+                       .agg(F.max("generation")).first())
+                self._generation = None if row is None else row[0]
+            except AnalysisException:
+                self._generation = None
+            self._resolved = True
+        return self._generation
 
     def empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
@@ -71,6 +80,7 @@ class SnapshotTable:
         generation = (self.generation() or 0) + 1
         self._conform(df).write.mode("errorifexists").parquet(self._data_path(generation))
         self._record(generation)
+        self._generation = generation
         return generation
 
     def append(self, df: DataFrame) -> None:
