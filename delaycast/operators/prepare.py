@@ -100,7 +100,8 @@ def ratio_features(prepared: DataFrame) -> DataFrame:
     )
 
 
-def prepare_scoring_input(requests: DataFrame, key: str = "request_id") -> DataFrame:
+def prepare_scoring_input(requests: DataFrame, key: str = "request_id",
+                          extra: list[str | Column] | tuple = ()) -> DataFrame:
     """Requests mapped to the 19 model features; no row is dropped.
 
     A scheduled date that is not a real ``yyyy-MM-dd`` day leaves the three
@@ -109,6 +110,7 @@ def prepare_scoring_input(requests: DataFrame, key: str = "request_id") -> DataF
     day = parse_iso_date("scheduled_delivery_date", trim=True)
     return requests.select(
         key,
+        *extra,
         *normalized_categoricals(),
         *[finite_or_null(c).alias(c) for c in MEASURES],
         F.year(day).alias("scheduled_year"),
