@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from .text import col_, strip_ws
 
 ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
 
 MICROS_PER_DAY = 86_400_000_000
 
 
-# Every accepted form rewritten to ``yyyy-MM-dd[ HH:mm:ss]`` before one extraction.
-_US_TO_ISO = (US_DATE, "$3-$1-$2")
-_ISO_ANY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+# Validation patterns; once one matches, every field sits at a fixed position.
+_ISO_ANY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_US = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
 
 def parse_history_instant(c: str | Column) -> Column:
@@ -26,18 +24,21 @@ def parse_history_instant(c: str | Column) -> Column:
     ``MM/dd/yyyy``; the value must name a real calendar day and time.  A date
     alone is midnight UTC.
     """
-    iso = F.regexp_replace(strip_ws(c), *_US_TO_ISO)
-    parts = F.split(iso, "[- :]")
-
-    def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).try_cast("int")
-
-    return F.when(
-        iso.rlike(_ISO_ANY),
-        F.try_make_timestamp(part(1), part(2), part(3),
-                             F.coalesce(part(4), F.lit(0)), F.coalesce(part(5), F.lit(0)),
-                             F.coalesce(part(6), F.lit(0)), F.lit("UTC")),
-    )
+    text = strip_ws(c)
+
+    def field(start: int, length: int) -> Column:
+        return F.substring(text, start, length).try_cast("int")
+
+    with_time = F.length(text) == 19
+    iso = F.try_make_timestamp(
+        field(1, 4), field(6, 2), field(9, 2),
+        F.when(with_time, field(12, 2)).otherwise(F.lit(0)),
+        F.when(with_time, field(15, 2)).otherwise(F.lit(0)),
+        F.when(with_time, field(18, 2)).otherwise(F.lit(0)),
+        F.lit("UTC"))
+    us = F.try_make_timestamp(field(7, 4), field(1, 2), field(4, 2),
+                              F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    return F.when(text.rlike(_ISO_ANY), iso).when(text.rlike(_US), us)
 
 
 def parse_iso_date(c: str | Column, trim: bool = True) -> Column:

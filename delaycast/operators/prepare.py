@@ -18,10 +18,17 @@ from ..sources.history import identity_column
 
 
 def with_parsed_dates(raw: DataFrame) -> DataFrame:
-    return raw.withColumns({
-        "scheduled_at": parse_history_instant("scheduled_delivery_date"),
-        "delivered_at": parse_history_instant("delivered_date"),
-    })
+    """Add ``scheduled_at`` and ``delivered_at``, each text parsed once per row.
+
+    Parsing is the costliest step of preparation and its result feeds the
+    filter, the calendar parts and the delay.  Produced through a one-element
+    ``inline`` (a generator), the parsed columns are plain attributes to the
+    optimizer: it can neither copy the parse into each consumer nor push the
+    date filter below it.
+    """
+    parsed = F.struct(parse_history_instant("scheduled_delivery_date").alias("scheduled_at"),
+                      parse_history_instant("delivered_date").alias("delivered_at"))
+    return raw.select("*", F.inline(F.array(parsed)))
 
 
 def _dates_valid() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from ..config import REQUIRED_HISTORY_COLUMNS
 from ..functions.text import clean_header_name, null_tokens_to_null
+from .tables import spread_if_undersplit
 
 
 class MissingColumnsError(ValueError):
@@ -61,7 +62,7 @@ def ingest_history(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     raw = clean_headers(reader.format(fmt).load(path))
     require_columns(raw)
     id_col = identity_column(raw.columns)
-    return raw.select(
+    return spread_if_undersplit(raw).select(
         F.col(id_col).cast(T.LongType()).alias("source_id"),
         *[null_tokens_to_null(F.col(c).cast(T.StringType())).alias(c)
           for c in REQUIRED_HISTORY_COLUMNS],

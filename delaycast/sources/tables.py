@@ -47,3 +47,18 @@ def model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scored_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "scored_holdout")
+
+
+def spread_if_undersplit(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrived in fewer splits than there are cores.
+
+    Large inputs come in many splits and pass through untouched; a small
+    export stored as one row group would otherwise run its per-row cleaning
+    in a single task.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # Spark Connect exposes neither; keep the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
-
 from delaycast.operators import metrics as M
 
 SCHEMA = "run_name string, split string, delayed int, delay_probability double, delay_days double, predicted_delay_days double"
@@ -102,4 +100,3 @@ def test_percent_gain_sign_follows_direction(spark):
     assert got["mae"].gain_pct == pytest.approx(50.0)
     assert got["recall"].gain_pct == pytest.approx(100.0)
     assert set(got) == {"f1", "roc_auc", "recall", "mae", "rmse", "r2"}
-    assert F is not None

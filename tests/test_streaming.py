@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from delaycast.plans import ledger
-from delaycast.schemas import FORECAST_LOG, OUTCOME_REPORTS
 from delaycast.sources import tables
 from delaycast.streaming import jobs
 
@@ -16,8 +15,7 @@ from .compare import normalized
 
 def split_into_files(df, folder, parts, order):
     """Write ``df`` as ``parts`` files in arrival order, one folder per part."""
-    ranked = df.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order)))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order)))
     paths = []
     for i in range(1, parts + 1):
         path = os.path.join(folder, f"part-{i:03d}")
@@ -66,4 +64,3 @@ def test_prescribe_stream_ignores_replayed_forecasts(spark, sf001, scratch):
     out = jobs.prescribe_stream(spark, folder + "/*", tables.shipment_requests(spark, sf001),
                                 os.path.join(scratch, "out"))
     assert out.count() == out.select("forecast_id", "option").distinct().count()
-    assert FORECAST_LOG and OUTCOME_REPORTS and ledger
