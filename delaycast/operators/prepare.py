@@ -88,7 +88,7 @@ def label_distribution(prepared: DataFrame) -> DataFrame:
     return prepared.groupBy("delayed").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def ratio_features(prepared: DataFrame) -> DataFrame:
+def ratio_columns() -> list[Column]:
     """Value and weight per unit, freight per kilogram and per value.
 
     Zero quantity, value or weight counts as missing wherever it appears;
@@ -98,13 +98,17 @@ def ratio_features(prepared: DataFrame) -> DataFrame:
     v = F.nullif(F.col("line_item_value"), F.lit(0.0))
     w = F.nullif(F.col("weight"), F.lit(0.0))
     f = F.col("freight_cost")
-    return prepared.select(
-        "source_id",
-        (v / q).alias("value_per_unit"),
-        (w / q).alias("weight_per_unit"),
-        (f / w).alias("freight_per_kg"),
-        (f / v).alias("freight_value_ratio"),
-    )
+    return [(v / q).alias("value_per_unit"), (w / q).alias("weight_per_unit"),
+            (f / w).alias("freight_per_kg"), (f / v).alias("freight_value_ratio")]
+
+
+def ratio_features(prepared: DataFrame) -> DataFrame:
+    """The four ratio features of every prepared row."""
+    return prepared.select("source_id", *ratio_columns())
+
+
+def with_ratio_features(prepared: DataFrame) -> DataFrame:
+    return prepared.select("*", *ratio_columns())
 
 
 def prepare_scoring_input(requests: DataFrame, key: str = "request_id",
