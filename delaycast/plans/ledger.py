@@ -114,8 +114,11 @@ def current_feedback(store: LedgerStore) -> DataFrame:
 def load_batch(store: LedgerStore, requests: DataFrame | None = None,
                decisions: DataFrame | None = None, outcomes: DataFrame | None = None,
                settings: Settings = DEFAULT, evaluate: bool = True) -> BatchResult:
-    """Merge one batch of inbound messages into the ledger, parents first."""
-    store.create()
+    """Merge one batch of inbound messages into the ledger, parents first.
+
+    Tables that do not exist yet are created by their first write; any still
+    absent after the batch are created empty with their schema.
+    """
     result = BatchResult()
     if requests is not None:
         result.shipments = _load_shipments(store, requests)
@@ -127,6 +130,7 @@ def load_batch(store: LedgerStore, requests: DataFrame | None = None,
         feedback = current_feedback(store).checkpoint(eager=True)
         store.replace("model_feedback", ops.feedback_ledger_rows(feedback))
         result.feedback = feedback
+    store.create()
     return result
 
 

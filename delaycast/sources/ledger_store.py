@@ -47,10 +47,19 @@ class LedgerStore:
         return self.tables[name].read()
 
     def append_new(self, name: str, rows: DataFrame, key: str = "id") -> DataFrame:
-        """Append rows whose key is not in the table yet; return what was added."""
-        present = self.read(name).select(key)
-        new = rows.join(present, key, "left_anti").dropDuplicates([key]).checkpoint(eager=True)
-        self.tables[name].append(new)
+        """Append rows whose key is not in the table yet; return what was added.
+
+        Against stored rows the new ones are materialised before the write, so
+        the plan never reads the files it is adding.  A table this run knows
+        to be absent needs neither the anti-join nor the checkpoint.
+        """
+        table = self.tables[name]
+        if table.generation() is None:
+            new = rows.dropDuplicates([key])
+        else:
+            present = self.read(name).select(key)
+            new = rows.join(present, key, "left_anti").dropDuplicates([key]).checkpoint(eager=True)
+        table.append(new)
         return new
 
     def replace(self, name: str, rows: DataFrame) -> None:
