@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from ..config import CALENDAR_FEATURES, CATEGORICAL_FEATURES, MEASURES, UNKNOWN
+from ..config import CATEGORICAL_FEATURES, MEASURES, UNKNOWN
 from ..functions.business import shipment_cost
 from ..functions.dates import parse_history_instant, parse_iso_date, utc_date, whole_days_between
 from ..functions.text import finite_or_null, normalize_category, text_to_number
@@ -204,9 +204,3 @@ def top_late_shipments(complete_late: DataFrame, raw: DataFrame, k: int = 10) ->
 def conform_training_table(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TRAINING_TABLE])
 
-
-__all__ = [
-    "CALENDAR_FEATURES", "attach_source_identity", "calendar_columns", "complete_late_shipments",
-    "label_distribution", "prepare_history", "prepare_scoring_input", "ratio_features",
-    "top_late_shipments", "valid_delivery_dates",
-]
