@@ -51,7 +51,7 @@ def test_delay_days_use_elapsed_time(spark):
 
 def test_categoricals_are_stripped_and_blanks_become_unknown(spark):
     # made-up values: tab, no-break space, ideographic space and an upper-cased variant
-    rows = [raw_row(1, "2021-03-01", "2021-03-02", country=None, shipment_mode="\tAir",
+    rows = [raw_row(1, "2021-03-01", "2021-03-02", country=None, shipment_mode="\tAir\u00a0",
                     vendor="  ", brand=" Generic　", managed_by="AIR")]
     r = ops.prepare_history(frame(spark, rows)).first()
     assert (r.country, r.shipment_mode, r.vendor, r.brand, r.managed_by) == (
@@ -82,8 +82,8 @@ def test_complete_late_freight_bounds(spark):
 
 
 def test_header_repair_and_required_columns(spark):
-    assert clean_header_name("ï»¿ID") == "ID"
-    assert clean_header_name("﻿ID") == "ID"
+    assert clean_header_name("\u00ef\u00bb\u00bfID") == "ID"
+    assert clean_header_name("\ufeffID") == "ID"
     assert clean_header_name("  Country\t") == "Country"
     df = spark.createDataFrame([(1, "a")], "source_id long, country string")
     try:
