@@ -52,7 +52,7 @@ def test_delay_days_use_elapsed_time(spark):
 def test_categoricals_are_stripped_and_blanks_become_unknown(spark):
     # made-up values: tab, no-break space, ideographic space and an upper-cased variant
     rows = [raw_row(1, "2021-03-01", "2021-03-02", country=None, shipment_mode="\tAir\u00a0",
-                    vendor="  ", brand=" Generic　", managed_by="AIR")]
+                    vendor="  ", brand="\u00a0Generic\u3000", managed_by="AIR")]
     r = ops.prepare_history(frame(spark, rows)).first()
     assert (r.country, r.shipment_mode, r.vendor, r.brand, r.managed_by) == (
         "Unknown", "Air", "Unknown", "Generic", "AIR")
