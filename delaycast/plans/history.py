@@ -44,14 +44,19 @@ def require_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def valid_delivery_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History rows whose two dates parse, with the parsed UTC instants."""
+    """History rows whose two dates parse, with the parsed UTC instants.
+
+    Logs how many rows were dropped for an unusable date.
+    """
+    log.info("history rows dropped for unusable dates: %d", dropped_date_rows(spark, tables_dir))
     return ops.valid_delivery_dates(raw_history(spark, tables_dir)).select(
         "source_id", "scheduled_at", "delivered_at")
 
 
 def dropped_date_rows(spark: SparkSession, tables_dir: str) -> int:
-    """Count of history rows dropped for an unusable date (one scan)."""
-    parsed = ops.with_parsed_dates(raw_history(spark, tables_dir))
+    """Count of history rows dropped for an unusable date (one scan of the two date columns)."""
+    dates = raw_history(spark, tables_dir).select("scheduled_delivery_date", "delivered_date")
+    parsed = ops.with_parsed_dates(dates)
     return parsed.filter(F.col("scheduled_at").isNull() | F.col("delivered_at").isNull()).count()
 
 
