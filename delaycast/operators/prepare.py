@@ -71,14 +71,15 @@ def delay_label_columns() -> list[Column]:
 
 
 def prepare_history(raw: DataFrame, observation: Observation | None = None,
-                    keep_instants: bool = False) -> DataFrame:
+                    keep_instants: bool = False, keep_raw: tuple[str, ...] = ()) -> DataFrame:
     """Raw export rows to the training table: 19 features and two labels.
 
     Rows with an unusable date are dropped; exact repeats are kept.  The
     delivered date never reaches the output, so it cannot leak into a model.
     """
     valid = valid_delivery_dates(raw, observation)
-    extra = ["scheduled_at"] if keep_instants else []
+    extra = (["scheduled_at"] if keep_instants else []) + [
+        F.col(c).alias(f"raw_{c}") for c in keep_raw]
     return valid.select(
         "source_id", *normalized_categoricals(), *coerced_measures(), *calendar_columns(),
         *delay_label_columns(), *extra)
@@ -141,8 +142,9 @@ def complete_late_shipments(prepared: DataFrame) -> DataFrame:
     for test in cats_known + measures_present:
         keep = keep & test
     keep = keep & F.col("freight_cost").between(1.0, 50000.0)
+    carried = [c for c in prepared.columns if c.startswith("raw_")]
     return prepared.filter(keep).select(
-        "source_id", *CATEGORICAL_FEATURES, *MEASURES, "delay_days")
+        "source_id", *CATEGORICAL_FEATURES, *MEASURES, "delay_days", *carried)
 
 
 def export_identity(raw: DataFrame) -> DataFrame:
@@ -176,26 +178,22 @@ def attach_source_identity(prepared: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def top_late_shipments(complete_late: DataFrame, raw: DataFrame, k: int = 10) -> DataFrame:
+def top_late_shipments(complete_late: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most delayed complete late shipments, copies counted once.
 
-    Copies are removed first (partial aggregation absorbs a hot id), the top
-    ``k`` is taken per partition and merged, and only those ``k`` rows are
-    joined back to the export for their identity.
+    ``complete_late`` carries each row's export id and its raw scheduled-date
+    text (``raw_scheduled_delivery_date``), the identity of the export row it
+    came from.  Copies share an id, so they are removed first (partial
+    aggregation absorbs a hot id); the top ``k`` is then taken per partition
+    and merged.
     """
     distinct = complete_late.dropDuplicates(["source_id"])
     top = distinct.orderBy(F.desc("delay_days"), F.asc("source_id")).limit(k)
-    # At most k rows remain, so ranking them in one partition is fine; the
-    # checkpoint keeps the two uses below from recomputing the top-k.
+    # At most k rows remain, so ranking them in one partition is fine.
     order = Window.orderBy(F.desc("delay_days"), F.asc("source_id"))
-    ranked = top.select("*", F.row_number().over(order).cast("int").alias("rank")).checkpoint()
-    # ``ranked`` has at most k rows, a proven bound, so it is the broadcast side,
-    # and only export rows of those ids are de-duplicated.
-    wanted = raw.join(F.broadcast(ranked.select("source_id")), "source_id", "left_semi")
-    joined = F.broadcast(ranked).join(export_identity(wanted), "source_id", "inner")
-    return joined.select(
-        "rank", "source_id",
-        utc_date(parse_history_instant("scheduled_delivery_date")).alias("scheduled_date"),
+    return top.select(
+        F.row_number().over(order).cast("int").alias("rank"), "source_id",
+        utc_date(parse_history_instant("raw_scheduled_delivery_date")).alias("scheduled_date"),
         "country", "vendor", "shipment_mode", "product_group", "delay_days",
         shipment_cost("line_item_value", "freight_cost").alias("actual_cost"),
     )

@@ -140,9 +140,9 @@ def attach_source_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_late_shipments(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten most delayed complete late shipments with identity and cost."""
-    raw = raw_history(spark, tables_dir)
-    complete = ops.complete_late_shipments(ops.prepare_history(raw))
-    return ops.top_late_shipments(complete, raw, k)
+    prepared = ops.prepare_history(raw_history(spark, tables_dir),
+                                   keep_raw=("scheduled_delivery_date",))
+    return ops.top_late_shipments(ops.complete_late_shipments(prepared), k)
 
 
 def prepare_scoring_input(spark: SparkSession, tables_dir: str) -> DataFrame:
