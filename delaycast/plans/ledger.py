@@ -92,18 +92,19 @@ def accepted_outcomes(store: LedgerStore) -> DataFrame:
     return store.read("outcomes").withColumnRenamed("id", "outcome_id")
 
 
-def _load_outcomes(store: LedgerStore, outcomes: DataFrame, settings: Settings) -> DataFrame:
+def _load_outcomes(store: LedgerStore, outcomes: DataFrame,
+                   settings: Settings) -> tuple[DataFrame, DataFrame]:
     pending = _pending(store, "outcomes")
     incoming = outcomes.select(*OUTCOME_REPORTS.fieldNames()).unionByName(pending.read())
     verdicts = ops.record_outcomes(incoming, executed_decisions(store),
                                    settings.outcomes).checkpoint(eager=True)
-    store.append_new("outcomes", ops.outcome_ledger_rows(verdicts))
+    added = store.append_new("outcomes", ops.outcome_ledger_rows(verdicts))
     parked = verdicts.filter(F.col("reject_reason") == "unknown_decision")
     pending.overwrite(parked.select(*OUTCOME_REPORTS.fieldNames()))
     _write_rejects(store, "outcomes",
                    verdicts.filter(F.col("reject_reason").isNotNull())
                    .select("outcome_id", "reject_reason"))
-    return verdicts
+    return verdicts, added
 
 
 def current_feedback(store: LedgerStore) -> DataFrame:
@@ -111,6 +112,21 @@ def current_feedback(store: LedgerStore) -> DataFrame:
     return ops.evaluate_decisions(accepted_outcomes(store), executed_decisions(store))
 
 
+def refresh_feedback(store: LedgerStore, added_outcomes: DataFrame) -> DataFrame:
+    """Re-evaluate only the decisions that received outcomes in this batch.
+
+    Their feedback rows are replaced; every other decision keeps its stored
+    row.  The result, written as the table's next generation, equals a full
+    evaluation of the ledger.
+    """
+    touched = added_outcomes.select("decision_id").distinct()
+    fresh = ops.evaluate_decisions(
+        accepted_outcomes(store).join(touched, "decision_id", "left_semi"),
+        executed_decisions(store).join(touched, "decision_id", "left_semi"))
+    kept = store.read("model_feedback").join(touched, "decision_id", "left_anti")
+    return kept.unionByName(ops.feedback_ledger_rows(fresh)).checkpoint(eager=True)
+
+
 def load_batch(store: LedgerStore, requests: DataFrame | None = None,
                decisions: DataFrame | None = None, outcomes: DataFrame | None = None,
                settings: Settings = DEFAULT, evaluate: bool = True) -> BatchResult:
@@ -125,15 +141,24 @@ def load_batch(store: LedgerStore, requests: DataFrame | None = None,
     if decisions is not None:
         result.decisions = _load_decisions(store, decisions, settings)
     if outcomes is not None:
-        result.outcomes = _load_outcomes(store, outcomes, settings)
-    if evaluate and outcomes is not None:
-        feedback = current_feedback(store).checkpoint(eager=True)
-        store.replace("model_feedback", ops.feedback_ledger_rows(feedback))
-        result.feedback = feedback
+        result.outcomes, added = _load_outcomes(store, outcomes, settings)
+        if evaluate:
+            store.replace("model_feedback", refresh_feedback(store, added))
+            result.feedback = feedback_with_success(store)
     store.create()
     return result
 
 
+def feedback_with_success(store: LedgerStore) -> DataFrame:
+    """Stored feedback with its outcome's success flag, as evaluate_decisions reports it."""
+    outcomes = accepted_outcomes(store).select(F.col("outcome_id").alias("feedback_id"), "success")
+    return (store.read("model_feedback").withColumnRenamed("id", "feedback_id")
+            .join(outcomes, "feedback_id", "left")
+            .select("feedback_id", "decision_id", "predicted_cost", "actual_cost", "cost_error",
+                    "predicted_delay_days", "actual_delay_days", "delay_error", "success",
+                    F.col("created_at")))
+
+
 def new_store(spark: SparkSession, name: str = "ledger") -> LedgerStore:
     return LedgerStore(spark, work_dir(spark, name), fresh=True)
 

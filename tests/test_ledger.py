@@ -144,3 +144,18 @@ def test_reset_empties_children_first_and_keeps_schemas(spark, scratch):
                                               "success", "evaluated_at"]
     reopened = LedgerStore(spark, scratch)
     assert reopened.read("shipments").count() == 0
+
+
+def test_a_later_batch_supersedes_feedback_of_its_decision_only(spark, scratch):
+    store = LedgerStore(spark, scratch, fresh=True)
+    ships = [shipment(1, "S-1"), shipment(2, "S-2", minutes=1)]
+    decs = [decision(10, "S-1"), decision(20, "S-2")]
+    ledger.load_batch(store, *frames(spark, ships, decs, [outcome(100, 10, 1.0, 1.0, day=1),
+                                                          outcome(200, 20, 1.0, 1.0, day=1)]))
+    # the second batch brings a newer outcome for decision 10 and replays the first one
+    ledger.load_batch(store, *frames(spark, [], [], [outcome(101, 10, 5.0, 9.0, day=3),
+                                                     outcome(100, 10, 1.0, 1.0, day=1)]))
+    fb = {r.decision_id: r.id for r in store.read("model_feedback").collect()}
+    assert fb == {10: 101, 20: 200}
+    full = {r.decision_id: r.feedback_id for r in ledger.current_feedback(store).collect()}
+    assert full == fb
