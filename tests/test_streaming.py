@@ -64,3 +64,19 @@ def test_prescribe_stream_ignores_replayed_forecasts(spark, sf001, scratch):
     out = jobs.prescribe_stream(spark, folder + "/*", tables.shipment_requests(spark, sf001),
                                 os.path.join(scratch, "out"))
     assert out.count() == out.select("forecast_id", "option").distinct().count()
+
+
+def test_monitor_restart_continues_the_same_totals(spark, sf001, scratch):
+    outcomes = tables.outcome_reports(spark, sf001)
+    executed = jobs.executed_snapshot(spark, sf001)
+    versions = tables.model_versions(spark, sf001)
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    staged = split_into_files(outcomes, os.path.join(scratch, "staged"), 2, "received_at")
+    out = os.path.join(scratch, "m")
+    os.rename(staged[0], os.path.join(inbox, "part-001"))
+    first = jobs.monitor_stream(spark, inbox + "/*", executed, versions, out).first()
+    os.rename(staged[1], os.path.join(inbox, "part-002"))
+    second = jobs.monitor_stream(spark, inbox + "/*", executed, versions, out).first()
+    batch = jobs.feedback_from_outcomes(outcomes, executed).count()
+    assert 0 < first.feedback_records < second.feedback_records == batch
