@@ -119,6 +119,9 @@ def refresh_feedback(store: LedgerStore, added_outcomes: DataFrame) -> DataFrame
     row.  The result, written as the table's next generation, equals a full
     evaluation of the ledger.
     """
+    if store.tables["model_feedback"].generation() is None:
+        # Nothing stored yet: every decision with an outcome is new.
+        return ops.feedback_ledger_rows(current_feedback(store)).checkpoint(eager=True)
     touched = added_outcomes.select("decision_id").distinct()
     fresh = ops.evaluate_decisions(
         accepted_outcomes(store).join(touched, "decision_id", "left_semi"),
