@@ -65,3 +65,21 @@ def test_publish_and_reload(spark, fitted, scratch):
     assert names == models.feature_names
     with pytest.raises(IncompleteModelSetError):
         store.load(scratch + "/missing")
+
+
+def test_failed_publish_leaves_the_versions_unchanged(spark, fitted, scratch):
+    _, _, test, models = fitted
+    store = ModelStore(spark, scratch, fresh=True)
+    check = test.withColumn("_key", F.col("source_id")).dropDuplicates(["_key"])
+
+    def drifting(model, rows):
+        # a made-up scorer that returns different values on its second call
+        out = jobs._check_scores(model, rows)
+        drifting.calls += 1
+        return out.withColumn("delay_probability", F.col("delay_probability") + drifting.calls)
+
+    drifting.calls = 0
+    with pytest.raises(IncompleteModelSetError):
+        store.publish(models.model, models.feature_names, {k: 0.5 for k in jobs.METRIC_NAMES},
+                      10, 0, check, drifting)
+    assert store.current() is None and store.table().count() == 0
