@@ -83,3 +83,11 @@ def test_failed_publish_leaves_the_versions_unchanged(spark, fitted, scratch):
         store.publish(models.model, models.feature_names, {k: 0.5 for k in jobs.METRIC_NAMES},
                       10, 0, check, drifting)
     assert store.current() is None and store.table().count() == 0
+
+
+def test_a_set_without_its_feature_list_does_not_load(spark, fitted, scratch):
+    _, _, _, models = fitted
+    models.model.write().save(scratch + "/set/model")
+    store = ModelStore(spark, scratch + "/registry", fresh=True)
+    with pytest.raises(IncompleteModelSetError):
+        store.load(scratch + "/set")
