@@ -39,7 +39,7 @@ COMMON_SAMPLE = 20_000
 COMMON_IN = 3
 BROADCAST_IDS = 1_000_000
 PARITY_LONGS = 16
-MORE_PIVOTS = 4
+MORE_PIVOTS = 8
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple]:
@@ -101,17 +101,19 @@ def _signatures(texts: DataFrame, size: int, percent: int, common: np.ndarray) -
     return texts.mapInArrow(sign, f"id {kind}, n long, node long, first array<long>, parity array<long>")
 
 
-def _full_sets(texts: DataFrame, signed: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """The whole shingle sets of the documents in any region, one for each set hash."""
+def _full_sets(texts: DataFrame, signed: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """The whole shingle sets of the given set hashes, each read from one of its documents."""
     def emit(batches):
         for _, hashes, at, node in _sets(batches, size):
             yield pa.RecordBatch.from_arrays([pa.array(node), list_array(hashes.view(np.int64), at)], ["node", "shingles"])
 
-    ids = keep(signed.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min("id").alias("id"))
-               .select("id").distinct(), "region-documents")
+    ids = keep(signed.join(nodes, "node").groupBy("node").agg(F.min("id").alias("id")).select("id").distinct(), "set-documents")
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    return texts.join(ids, "id", "left_semi").mapInArrow(emit, "node long, shingles array<long>").dropDuplicates(["node"])
+    sets = keep(texts.join(ids, "id", "left_semi").mapInArrow(emit, "node long, shingles array<long>"), "sets")
+    if sets.count() > sets.select("node").distinct().count():  # rows that repeat an id
+        sets = keep(sets.dropDuplicates(["node"]), "sets")
+    return sets
 
 
 def _rings(members: DataFrame, percent: int) -> DataFrame:
@@ -121,18 +123,22 @@ def _rings(members: DataFrame, percent: int) -> DataFrame:
         .select(F.xxhash64("region", "ring").alias("region"), "node", "n")
 
 
-def _measure(pairs: DataFrame, parity: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Whether each pair links, and its Jaccard distance or a lower bound of it."""
+def _bounds(pairs: DataFrame, parity: DataFrame, percent: int) -> DataFrame:
+    """A lower bound of each pair's number of unshared shingles, and whether it allows a link."""
     apart = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("pivot_parity")[i])) for i in range(PARITY_LONGS))
-    bounded = keep(pairs.join(parity.toDF("pivot", "pivot_parity"), "pivot").join(parity, "node")
-                   .select("node", "pivot", "n", "pivot_n", apart.cast("long").alias("apart")), "bounds")
-    may_link = F.expr(f"{100 + percent} * apart <= {100 - percent} * (n + pivot_n)")
+    return pairs.join(parity.toDF("pivot", "pivot_parity"), "pivot").join(parity, "node") \
+        .select("node", "pivot", "n", "pivot_n", apart.cast("long").alias("apart")) \
+        .withColumn("close", F.expr(f"{100 + percent} * apart <= {100 - percent} * (n + pivot_n)"))
+
+
+def _measure(bounds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Whether each pair links, and its Jaccard distance or a lower bound of it."""
     shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
-    exact = bounded.where(may_link).join(sets.toDF("pivot", "pivot_shingles"), "pivot").join(sets, "node") \
+    exact = bounds.where("close").join(sets.toDF("pivot", "pivot_shingles"), "pivot").join(sets, "node") \
         .withColumn("shared", shared) \
         .select("node", "pivot", F.expr("1 - shared / (n + pivot_n - shared)").alias("distance"),
                 F.expr(f"100 * shared >= {percent} * (n + pivot_n - shared)").alias("linked"))
-    return exact.union(bounded.where(~may_link).select(
+    return exact.union(bounds.where("not close").select(
         "node", "pivot", F.expr("2 * apart / (n + pivot_n + apart)"), F.lit(False)))
 
 
@@ -194,7 +200,7 @@ def _join_regions(texts: DataFrame, signed: DataFrame, members: DataFrame, words
     links = members.select("node", "root").limit(0)
     if members.isEmpty():
         return links
-    sets = keep(_full_sets(texts, signed, members, words), "region-sets")
+    sets = None
     parity = keep(signed.select("node", "parity").join(members.select("node").distinct(), "node", "left_semi")
                   .dropDuplicates(["node"]), "region-parity")
     active, tested, pivots = members, None, 1
@@ -208,7 +214,14 @@ def _join_regions(texts: DataFrame, signed: DataFrame, members: DataFrame, words
             .select("node", "pivot", "n", "pivot_n").distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["node", "pivot"], "left_anti")
-        measured = keep(_measure(pairs, parity, sets, percent), "distances")
+        bounds = keep(_bounds(pairs, parity, percent), "bounds")
+        nodes = bounds.where("close").select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
+        if sets is not None:
+            nodes = nodes.join(sets, "node", "left_anti")
+        if sets is None or not nodes.isEmpty():
+            more = _full_sets(texts, signed, nodes, words)
+            sets = more if sets is None else sets.union(more)
+        measured = keep(_measure(bounds, sets, percent), "distances")
         seen = measured.select("node", "pivot")
         tested = seen if tested is None else tested.union(seen)
 

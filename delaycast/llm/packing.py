@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .corpus import text_slices
-from .tokens import TextEncoder
+from .tokens import text_encoder
 
 _PARTITION_ROOM = 40  # bits for the number of a sequence within its partition
 
@@ -49,7 +49,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id_column: str
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(shared.value)
+        encoder = text_encoder(shared.value)
         sequence = TaskContext.get().partitionId() << _PARTITION_ROOM
         for batch in batches:
             for rows, _, _ in text_slices(batch, "text"):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .block_codec import decode, encode
 from .corpus import list_array, text_slices
-from .tokens import TextEncoder, as_ids
+from .tokens import as_ids, text_encoder
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
@@ -35,7 +35,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     end = np.array([end_id], "<u4").tobytes()
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, chunk, before = TextEncoder(shared.value), TaskContext.get().partitionId(), 0, 0
+        encoder, part, chunk, before = text_encoder(shared.value), TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             for rows, _, _ in text_slices(batch, "text"):
                 ids = [encoder.encode(text) + end for text in rows.column("text").to_pylist()]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -94,5 +95,11 @@ class TextEncoder:
         return b"".join(map(self.words.__getitem__, self.find(first))) + ids
 
 
+@lru_cache(maxsize=1)
+def text_encoder(definition: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker, so that later tasks find its words."""
+    return TextEncoder(definition)
+
+
 def as_ids(ids: bytes) -> np.ndarray:
     return np.frombuffer(ids, "<u4")
