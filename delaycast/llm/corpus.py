@@ -31,6 +31,11 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(ids: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Mark a narrow id table for broadcast if it is counted to be small enough; else leave it to Spark."""
+    return F.broadcast(ids) if ids.count() <= rows else ids
+
+
 def crc_bucket(key: str, buckets: int):
     """Stable fold number of a key: crc32 of its text modulo ``buckets``."""
     return F.crc32(F.col(key).cast("string")) % buckets

@@ -32,12 +32,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .corpus import keep, list_array, text_slices
+from .corpus import keep, list_array, small, text_slices
 from .shingles import byte_map, mix, shingle
 
 COMMON_SAMPLE = 20_000
 COMMON_IN = 3
-BROADCAST_IDS = 1_000_000
 PARITY_LONGS = 16
 MORE_PIVOTS = 8
 
@@ -108,9 +107,7 @@ def _full_sets(texts: DataFrame, signed: DataFrame, nodes: DataFrame, size: int)
             yield pa.RecordBatch.from_arrays([pa.array(node), list_array(hashes.view(np.int64), at)], ["node", "shingles"])
 
     ids = keep(signed.join(nodes, "node").groupBy("node").agg(F.min("id").alias("id")).select("id").distinct(), "set-documents")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    sets = keep(texts.join(ids, "id", "left_semi").mapInArrow(emit, "node long, shingles array<long>"), "sets")
+    sets = keep(texts.join(small(ids), "id", "left_semi").mapInArrow(emit, "node long, shingles array<long>"), "sets")
     if sets.count() > sets.select("node").distinct().count():  # rows that repeat an id
         sets = keep(sets.dropDuplicates(["node"]), "sets")
     return sets

@@ -4,7 +4,8 @@ Vectors are cut in half and each half is quantised with its own codebook, so
 that two small codebooks make ``centroids ** 2`` cells.  A query visits cells by
 the summed distance of its halves to the two centroids, with a heap, until the
 visited cells hold a given share of all vectors.  Their entries are reranked by
-exact distance.  Queries and vectors meet in blocks of bounded size.
+exact distance.  The index lies on shelves of bounded size, each with whole
+cells or a part of a large one, and queries meet vectors shelf by shelf.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .corpus import keep
 
-BLOCK = 2048
+SHELF = 2048
 QUERY_BLOCK = 512
 
 
@@ -71,7 +72,7 @@ def usable_vectors(table: DataFrame, id_column: str, vector_column: str) -> Data
         .where("id is not null and vector is not null").where(f"{finite} and exists(vector, x -> x <> 0)")
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int = 10, centroids: int = 32, visited: float = 0.25,
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int = 10, centroids: int = 64, visited: float = 0.5,
                        sample_rows: int = 20_000) -> DataFrame:
     """The ``neighbours`` nearest vectors found for each query, by Euclidean distance.
 
@@ -88,7 +89,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     copies = Window.partitionBy("vector").orderBy("id")
     entries = keep(vectors.distinct().withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= wanted), "vectors")
     total = entries.count()
-    if not total:
+    if not total or queries.isEmpty():
         return spark.createDataFrame([], "query_id long, rank int, id long, distance double")
     sample = _matrix(pa.array(entries.where("copy = 1").select("vector").sample(min(1.0, sample_rows / total), 3)
                               .limit(sample_rows).toPandas()["vector"]))
@@ -110,39 +111,51 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
         sizes[row["cell"]] = row["count"]
     budget = max(int(np.ceil(visited * total)), wanted)
 
-    @F.arrow_udf("array<int>")
-    def cells_for(column: pa.Array) -> pa.Array:
-        x = _matrix(column)
+    ends = np.cumsum(sizes)
+    first, last = (ends - sizes) // SHELF, np.maximum(ends - 1, 0) // SHELF
+
+    @F.arrow_udf("array<struct<shelf int, cells array<int>>>")
+    def shelves_for(column: pa.Array) -> pa.Array:
+        x, out = _matrix(column), []
         left, right = squared_distances(x[:, :half], books[0]), squared_distances(x[:, half:], books[1])
-        return pa.array([nearest_cells(a, b, sizes, budget) for a, b in zip(left, right)], pa.list_(pa.int32()))
+        for a, b in zip(left, right):
+            shelves: dict[int, list[int]] = {}
+            for cell in nearest_cells(a, b, sizes, budget):
+                for shelf in range(first[cell], last[cell] + 1):
+                    shelves.setdefault(shelf, []).append(cell)
+            out.append([{"shelf": shelf, "cells": cells} for shelf, cells in shelves.items()])
+        return pa.array(out, pa.list_(pa.struct([("shelf", pa.int32()), ("cells", pa.list_(pa.int32()))])))
+
+    @F.arrow_udf("int")
+    def shelf_of(ids: pa.Array, cells: pa.Array) -> pa.Array:
+        cell = cells.to_numpy()
+        return pa.array((first[cell] + ids.to_numpy() % (last[cell] - first[cell] + 1)).astype(np.int32))
 
-    blocks = F.element_at(F.array(*[F.lit(int(-(-size // BLOCK))) for size in sizes]), F.col("cell") + 1)
-    probes = queries.distinct().withColumn("cell", F.explode(cells_for("vector")))
-    query_blocks = F.broadcast(probes.groupBy("cell").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("query_blocks")))
-    probes = probes.join(query_blocks, "cell").withColumn("query_block", F.pmod(F.xxhash64("id"), "query_blocks")) \
-        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    filed = indexed.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int")).join(query_blocks, "cell") \
-        .withColumn("query_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("query_blocks") - 1)))
+    query_blocks = -(-queries.count() // QUERY_BLOCK)
+    probes = queries.distinct().withColumn("query_block", F.pmod(F.xxhash64("id"), F.lit(query_blocks))) \
+        .select("*", F.inline(shelves_for("vector")))
+    filed = indexed.withColumn("shelf", shelf_of(F.abs(F.xxhash64("id") % 1_000_003), "cell")) \
+        .withColumn("query_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long"))))
 
     def rerank(key, asked: pa.Table, stored: pa.Table) -> pa.Table:
         found = []
         if asked.num_rows and stored.num_rows:
-            ids, x = stored["id"].to_numpy(), _matrix(stored["vector"].combine_chunks())
-            order = np.argsort(ids)
-            ids, x = ids[order], x[order]
-            for query, vector in zip(asked["id"].to_pylist(), _matrix(asked["vector"].combine_chunks())):
-                distance = np.sqrt(((x - vector) ** 2).sum(axis=1))
-                distance[ids == query] = np.inf
-                limit = np.partition(distance, min(neighbours, len(ids)) - 1)[min(neighbours, len(ids)) - 1]
-                near = np.flatnonzero((distance <= limit) & (distance < np.inf))
-                near = near[np.argsort(distance[near], kind="stable")][:neighbours]
-                found += [(query, int(ids[at]), float(distance[at])) for at in near]
+            ids, cells, x = stored["id"].to_numpy(), stored["cell"].to_numpy(), _matrix(stored["vector"].combine_chunks())
+            open_cells = np.zeros(len(sizes), bool)
+            for query, own, vector in zip(asked["id"].to_pylist(), asked["cells"], _matrix(asked["vector"].combine_chunks())):
+                open_cells[:] = False
+                open_cells[own.values.to_numpy()] = True
+                seen = np.flatnonzero(open_cells[cells] & (ids != query))
+                distance = np.sqrt(((x[seen] - vector) ** 2).sum(axis=1))
+                best = np.lexsort((ids[seen], distance))[:neighbours]
+                found += [(query, int(ids[seen[at]]), float(distance[at])) for at in best]
         columns = list(zip(*found)) or [(), (), ()]
         return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())],
                         ["query_id", "id", "distance"])
 
-    keys = ["cell", "block", "query_block"]
-    near = probes.select(*keys, "id", "vector").groupBy(*keys).cogroup(filed.select(*keys, "id", "vector").groupBy(*keys)) \
+    keys = ["shelf", "query_block"]
+    near = probes.select(*keys, "id", "vector", "cells").groupBy(*keys) \
+        .cogroup(filed.select(*keys, "id", "vector", "cell").groupBy(*keys)) \
         .applyInArrow(rerank, "query_id long, id long, distance double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", "id", "distance")

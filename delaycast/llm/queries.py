@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from .corpus import read
+from .corpus import crc_bucket, read
+from .decontamination import benchmark_items_in
 from .jaccard_join import jaccard_components
+from .language import language_of, train_language_model
+from .licenses import licences_in
+from .neighbours import nearest_neighbours, usable_vectors
 from .packing import pack_documents
+from .quality import quality_of, train_quality_model
 from .sharding import shard_by_size
 from .token_files import read_token_files, write_token_files
 from .tokens import default_tokenizer, read_tokenizer
@@ -41,3 +46,40 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_token_files(read(spark, tables_dir, "documents"), path, read_tokenizer(default_tokenizer()), end_id=2)
     return read_token_files(spark, path).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, searched among all others."""
+    vectors = usable_vectors(read(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    return nearest_neighbours(vectors, vectors.where("id % 100 = 0")).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its place."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", licences_in(F.col("text")).alias("notices"))
+    return docs.select("doc_id", F.inline("notices"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, from a model that has not seen a third of them."""
+    docs = read(spark, tables_dir, "documents")
+    held_out = crc_bucket("doc_id", 3) == 1
+    model = train_language_model(docs.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), language_of(model, F.col("text")).alias("found")) \
+        .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, from a model that has not seen a quarter of the labels."""
+    docs = read(spark, tables_dir, "documents")
+    held_out = crc_bucket("doc_id", 4) == 2
+    model = train_quality_model(docs, read(spark, tables_dir, "labels").where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), quality_of(model, F.col("text")).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, exactly or with few edits."""
+    leaks = benchmark_items_in(F.col("text"), read(spark, tables_dir, "benchmark"))
+    return read(spark, tables_dir, "documents").select("doc_id", leaks.alias("items")).select("doc_id", F.inline("items"))
