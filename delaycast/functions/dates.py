@@ -34,7 +34,8 @@ def parse_history_instant(c: str | Column) -> Column:
         field(1, 4), field(6, 2), field(9, 2),
         F.when(with_time, field(12, 2)).otherwise(F.lit(0)),
         F.when(with_time, field(15, 2)).otherwise(F.lit(0)),
-        F.when(with_time, field(18, 2)).otherwise(F.lit(0)),
+        # Spark reads second 60 as the next minute; no export clock has one.
+        F.when(with_time, F.nullif(field(18, 2), F.lit(60))).otherwise(F.lit(0)),
         F.lit("UTC"))
     us = F.try_make_timestamp(field(7, 4), field(1, 2), field(4, 2),
                               F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
@@ -57,12 +58,3 @@ def whole_days_between(start: str | Column, end: str | Column) -> Column:
     """floor((end - start) / 24 h) as an int, using elapsed time."""
     micros = F.unix_micros(col_(end)) - F.unix_micros(col_(start))
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
-
-
-def calendar_parts(date_col: str | Column, prefix: str = "scheduled_") -> list[Column]:
-    d = col_(date_col)
-    return [
-        F.year(d).alias(f"{prefix}year"),
-        F.month(d).alias(f"{prefix}month"),
-        F.quarter(d).alias(f"{prefix}quarter"),
-    ]

@@ -72,8 +72,8 @@ def roc_auc(scored: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
     """
     sums = _descending_sums(scored, group)
     agg = sums.groupBy(*group).agg(
-        F.sum(F.col("pos") * F.col("cum_neg")).cast("double").alias("s1"),
-        F.sum(F.col("pos") * F.col("neg")).cast("double").alias("s2"),
+        F.sum(F.col("pos").cast("double") * F.col("cum_neg")).alias("s1"),
+        F.sum(F.col("pos").cast("double") * F.col("neg")).alias("s2"),
         F.sum("pos").cast("double").alias("p"), F.sum("neg").cast("double").alias("n"))
     pn = F.col("p") * F.col("n")
     auc = F.when(pn > 0, (pn - F.col("s1") + F.col("s2") / F.lit(2.0)) / pn)

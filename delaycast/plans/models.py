@@ -1,8 +1,8 @@
 """Model jobs: fit and publish the baseline set, score requests, prescribe.
 
-The baseline model set is fitted once per data folder and settings, and
-published to a registry under the checkpoint folder; every scoring job then
-loads that one version for its whole run.  Scoring carries the request
+Every job fits what it needs on the history as it is when the job runs, so no
+result depends on an earlier run; jobs that need one forecast fit one model.
+Scoring carries the request
 columns through the model's ``transform``, so each row is scored once for
 both forecasts and never joined back.
 """
@@ -10,7 +10,6 @@ both forecasts and never joined back.
 from __future__ import annotations
 
 import logging
-import os
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -24,9 +23,9 @@ from ..operators import models as ops
 from ..operators import prepare as prep
 from ..operators import prescribe as rank
 from ..operators import split as split_ops
-from ..session import ensure_checkpoint_dir, work_dir
+from ..session import work_dir
 from ..sources import tables
-from ..sources.model_store import IncompleteModelSetError, ModelStore, registry_key
+from ..sources.model_store import IncompleteModelSetError, ModelStore
 from . import history
 
 log = logging.getLogger("delaycast")
@@ -39,12 +38,9 @@ class ModelSet:
     version: str
     model: PipelineModel
     features: list[str]
-
-
-def registry(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> ModelStore:
-    """The registry of baseline sets fitted on one data folder with one setting."""
-    key = registry_key(os.path.abspath(tables_dir), settings.trees, settings.split)
-    return ModelStore(spark, f"{ensure_checkpoint_dir(spark)}/delaycast/registry/{key}")
+    metrics: dict
+    train_rows: int
+    test_rows: int
 
 
 def split_history(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -85,50 +81,44 @@ def fit_and_publish(store: ModelStore, split: DataFrame, settings: Settings,
     return result
 
 
+def fit_part(spark: SparkSession, tables_dir: str, part: str,
+             settings: Settings = DEFAULT) -> tuple[PipelineModel, DataFrame]:
+    """Fit one model on the train part of the history as it is now; also returns the split."""
+    split = split_history(spark, tables_dir, settings)
+    return ops.fit_models(split.filter(F.col("split") == "train"), settings.trees, parts=[part]).model, split
+
+
 def baseline(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> ModelSet:
-    """The current baseline set for ``tables_dir``, fitting and publishing it if absent."""
-    store = registry(spark, tables_dir, settings)
-    current = store.current()
-    if current is not None:
-        try:
-            model, features = store.load_version(current["model_version"])
-            return ModelSet(current["model_version"], model, features)
-        except IncompleteModelSetError:
-            log.warning("current baseline %s is incomplete; fitting again", current["model_version"])
+    """Fit both models on the history as it is now and publish them as a new version."""
+    store = ModelStore(spark, work_dir(spark, "registry"), fresh=True)
     result = fit_and_publish(store, split_history(spark, tables_dir, settings), settings)
     if result["published"] is None:
         raise RuntimeError("baseline metrics are not finite; no model set was published")
     fitted = result["model"]
-    return ModelSet(result["published"]["model_version"], fitted.model, fitted.feature_names)
+    return ModelSet(result["published"]["model_version"], fitted.model, fitted.feature_names,
+                    result["metrics"], result["train_rows"], result["test_rows"])
 
 
 # --- queries -----------------------------------------------------------------
 
 def train_baseline_models(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Fit (or reuse) the published baseline set; one row of split sizes and holdout metrics."""
+    """Fit and publish the baseline set; one row of split sizes and holdout metrics."""
     models = baseline(spark, tables_dir, settings)
-    split = split_history(spark, tables_dir, settings)
-    scored = ops.score(models.model, split.filter(F.col("split") == "test"),
-                       ["source_id", "delayed", "delay_days"])
-    sizes = split.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
-                      F.count_if(F.col("split") == "test").alias("test_rows")).first()
-    return ops.holdout_metrics(scored).select(
-        F.lit(sizes["train_rows"]).cast("long").alias("train_rows"),
-        F.lit(sizes["test_rows"]).cast("long").alias("test_rows"), *METRIC_NAMES)
+    row = (models.train_rows, models.test_rows, *(float(models.metrics[name]) for name in METRIC_NAMES))
+    return spark.createDataFrame([row], "train_rows long, test_rows long, "
+                                 + ", ".join(f"{name} double" for name in METRIC_NAMES))
 
 
 def train_delay_classifier(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Delay probability of every holdout row from the class-weighted classifier."""
-    models = baseline(spark, tables_dir, settings)
-    test = split_history(spark, tables_dir, settings).filter(F.col("split") == "test")
-    return ops.score(models.model, test, ["source_id", "delayed"]).drop("predicted_delay_days")
+    model, split = fit_part(spark, tables_dir, "classifier", settings)
+    return ops.score(model, split.filter(F.col("split") == "test"), ["source_id", "delayed"])
 
 
 def train_delay_regressor(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Signed delay forecast of every holdout row from the regressor."""
-    models = baseline(spark, tables_dir, settings)
-    test = split_history(spark, tables_dir, settings).filter(F.col("split") == "test")
-    return ops.score(models.model, test, ["source_id", "delay_days"]).drop("delay_probability")
+    model, split = fit_part(spark, tables_dir, "regressor", settings)
+    return ops.score(model, split.filter(F.col("split") == "test"), ["source_id", "delay_days"])
 
 
 def scoring_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,22 +131,22 @@ def scoring_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_delay_probability(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Probability that each requested shipment is delivered late."""
-    models = baseline(spark, tables_dir, settings)
+    model, _ = fit_part(spark, tables_dir, "classifier", settings)
     features = prep.prepare_scoring_input(tables.shipment_requests(spark, tables_dir))
-    return ops.score(models.model, features, ["request_id"]).drop("predicted_delay_days")
+    return ops.score(model, features, ["request_id"])
 
 
 def predict_delay_days(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Expected signed delay in days of each requested shipment."""
-    models = baseline(spark, tables_dir, settings)
+    model, _ = fit_part(spark, tables_dir, "regressor", settings)
     features = prep.prepare_scoring_input(tables.shipment_requests(spark, tables_dir))
-    return ops.score(models.model, features, ["request_id"]).drop("delay_probability")
+    return ops.score(model, features, ["request_id"])
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Scores of every request before saving the model set and after loading it."""
     models = baseline(spark, tables_dir, settings)
-    store = registry(spark, tables_dir, settings)
+    store = ModelStore(spark, work_dir(spark, "registry"), fresh=True)
     path = work_dir(spark, "model_roundtrip")
     store.save(models.model, models.features, path)
     loaded, features = store.load(path)
@@ -203,22 +193,15 @@ def prescribe_shipments(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def publish_model(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Publish the fitted baseline set into a registry holding the given versions."""
-    models = baseline(spark, tables_dir, settings)
-    split = split_history(spark, tables_dir, settings)
-    test = split.filter(F.col("split") == "test")
-    scored = ops.score(models.model, test, ["source_id", "delayed", "delay_days"])
-    metrics = ops.holdout_metrics(scored).first().asDict()
+    """Fit the baseline set and publish it into a registry holding the given versions."""
     store = ModelStore(spark, work_dir(spark, "registry"), fresh=True)
     store.seed(tables.model_versions(spark, tables_dir))
-    store.publish(models.model, models.features, metrics, training_rows=split.count(),
-                  feedback_rows=0,
-                  check_rows=test.withColumn("_key", F.col("source_id")).dropDuplicates(["_key"]),
-                  score=_check_scores)
+    fit_and_publish(store, split_history(spark, tables_dir, settings), settings)
     return store.table()
 
 
 
+
 # --- splits and features -----------------------------------------------------
 
 def stratified_split(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from ..config import REQUIRED_HISTORY_COLUMNS
 from ..functions.text import clean_header_name, null_tokens_to_null
-from .tables import spread_if_undersplit
 
 
 class MissingColumnsError(ValueError):
@@ -54,15 +53,16 @@ def ingest_history(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     Types are never inferred: CSV is read as strings, Parquet with its stored
     types, then every required column is cast to string and the id to long.
     Headers are repaired, all missing required columns are reported together,
-    and exact missing-value tokens become null.  A missing path fails.
+    and exact missing-value tokens become null.  A missing path fails, and so
+    does a CSV folder whose files order their columns differently.
     """
     reader = spark.read
     if fmt == "csv":
-        reader = reader.option("header", True).option("inferSchema", False)
+        reader = reader.option("header", True).option("inferSchema", False).option("enforceSchema", False)
     raw = clean_headers(reader.format(fmt).load(path))
     require_columns(raw)
     id_col = identity_column(raw.columns)
-    return spread_if_undersplit(raw).select(
+    return raw.select(
         F.col(id_col).cast(T.LongType()).alias("source_id"),
         *[null_tokens_to_null(F.col(c).cast(T.StringType())).alias(c)
           for c in REQUIRED_HISTORY_COLUMNS],

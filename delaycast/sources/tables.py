@@ -47,25 +47,3 @@ def model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scored_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "scored_holdout")
-
-
-# Below this many splits a scan is small (a few GB at the default split size),
-# so a round-robin pass costs little next to the per-row cleaning it spreads.
-SMALL_SCAN_SPLITS = 64
-
-
-def spread_if_undersplit(df: DataFrame) -> DataFrame:
-    """Round-robin a small scan that arrived in fewer splits than there are cores.
-
-    A small export stored as one row group would otherwise run its per-row
-    cleaning in a single task.  Inputs with many splits, the normal case at
-    scale, pass through untouched: no shuffle is added for them.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # Spark Connect exposes neither; keep the scan as it is
-        return df
-    if splits < min(cores, SMALL_SCAN_SPLITS):
-        return df.repartition(min(cores, SMALL_SCAN_SPLITS))
-    return df

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pathlib
 
 import pytest
 
@@ -50,3 +51,13 @@ def test_no_identity_column_fails(spark, scratch):
 def test_missing_path_fails(spark, scratch):
     with pytest.raises(Exception):
         ingest_history(spark, scratch + "/nothing-here")
+
+
+def test_csv_files_with_other_column_orders_are_refused(spark, scratch):
+    columns = ["ID", *REQUIRED_HISTORY_COLUMNS]
+    folder = pathlib.Path(scratch) / "exports"
+    folder.mkdir()
+    for name, header in (("a", columns), ("b", [columns[0], *reversed(columns[1:])])):
+        (folder / f"{name}.csv").write_text(",".join(header) + "\n" + ",".join(["1"] * len(header)) + "\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        ingest_history(spark, str(folder), "csv").collect()

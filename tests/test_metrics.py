@@ -100,3 +100,12 @@ def test_percent_gain_sign_follows_direction(spark):
     assert got["mae"].gain_pct == pytest.approx(50.0)
     assert got["recall"].gain_pct == pytest.approx(100.0)
     assert set(got) == {"f1", "roc_auc", "recall", "mae", "rmse", "r2"}
+
+
+def test_roc_auc_of_more_pairs_than_a_long_can_count(spark, monkeypatch):
+    # Running sums as they would come from four billion rows of each label.
+    sums = spark.createDataFrame([("r", 0.9, 3_000_000_000, 1_000_000_000, 1_000_000_000),
+                                  ("r", 0.1, 1_000_000_000, 3_000_000_000, 4_000_000_000)],
+                                 "run_name string, score double, pos long, neg long, cum_neg long")
+    monkeypatch.setattr(M, "_descending_sums", lambda scored, group: sums)
+    assert abs(M.roc_auc(None).first().roc_auc - 0.75) < 1e-12

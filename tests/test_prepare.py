@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from delaycast.config import CATEGORICAL_FEATURES, MEASURES
+from delaycast.functions.dates import parse_history_instant
 from delaycast.functions.text import clean_header_name
 from delaycast.operators import prepare as ops
 from delaycast.schemas import RAW_HISTORY
@@ -106,3 +108,9 @@ def test_scoring_input_keeps_bad_dates(spark):
     got = {r.request_id: (r.scheduled_year, r.scheduled_quarter, r.line_item_quantity)
            for r in ops.prepare_scoring_input(df).collect()}
     assert got == {1: (None, None, 1.0), 2: (2025, 1, None), 3: (None, None, 2.0)}
+
+
+def test_a_clock_has_no_second_60(spark):
+    rows = spark.createDataFrame([("2024-01-01 10:00:60",), ("2024-01-01 10:00:59",)], "text string")
+    parsed = [r[0] for r in rows.select(F.unix_micros(parse_history_instant("text"))).collect()]
+    assert parsed[0] is None and parsed[1] is not None
