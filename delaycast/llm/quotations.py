@@ -47,15 +47,14 @@ def _parents(messages: DataFrame) -> DataFrame:
 
 def _roots(parents: DataFrame) -> DataFrame:
     """Root and depth of every message with a parent, by doubling the distance looked up."""
-    paths = keep(parents.select("id", F.col("parent").alias("root"), F.lit(1).alias("depth")), "reply-paths")
-    while True:
+    paths = keep(parents.select("id", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(True).alias("open")), "reply-paths")
+    while not paths.where("open").isEmpty():
         ahead = paths.select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        longer = keep(paths.join(ahead, "root", "left").select(
+        longer = paths.where("open").join(ahead, "root", "left").select(
             "id", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved")), "reply-paths")
-        paths = longer.drop("moved")
-        if longer.where("moved").isEmpty():
-            return paths
+            F.col("next").isNotNull().alias("open"))
+        paths = keep(paths.where("not open").union(longer), "reply-paths")
+    return paths.drop("open")
 
 
 def build_conversations(messages: DataFrame, id_column: str = "message_id", text_column: str = "text",
