@@ -25,10 +25,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -39,6 +40,7 @@ COMMON_SAMPLE = 20_000
 COMMON_IN = 3
 PARITY_LONGS = 16
 MORE_PIVOTS = 8
+COARSE = [f"coarse{i}" for i in range(4)]
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple]:
@@ -120,12 +122,23 @@ def _rings(members: DataFrame, percent: int) -> DataFrame:
         .select(F.xxhash64("region", "ring").alias("region"), "node", "n")
 
 
+def _may_link(apart: Column, percent: int) -> Column:
+    """Whether a pair with at least ``apart`` unshared shingles can be similar enough."""
+    return (100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("pivot_n"))
+
+
+def _coarse(parity: DataFrame) -> DataFrame:
+    """Parity bits folded to a quarter, small enough to travel with every region row."""
+    fold = lambda i: reduce(Column.bitwiseXOR, [F.col("parity")[at] for at in range(i, PARITY_LONGS, len(COARSE))])
+    return parity.select("node", *[fold(i).alias(name) for i, name in enumerate(COARSE)])
+
+
 def _bounds(pairs: DataFrame, parity: DataFrame, percent: int) -> DataFrame:
     """A lower bound of each pair's number of unshared shingles, and whether it allows a link."""
     apart = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("pivot_parity")[i])) for i in range(PARITY_LONGS))
     return pairs.join(parity.toDF("pivot", "pivot_parity"), "pivot").join(parity, "node") \
         .select("node", "pivot", "n", "pivot_n", apart.cast("long").alias("apart")) \
-        .withColumn("close", F.expr(f"{100 + percent} * apart <= {100 - percent} * (n + pivot_n)"))
+        .withColumn("close", _may_link(F.col("apart"), percent))
 
 
 def _measure(bounds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -148,8 +161,8 @@ def _open_regions(active: DataFrame) -> DataFrame:
 def _inner_members(active: DataFrame, heads: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
     """Members of a pivot's ball that are too far from any outsider to link to one.
 
-    An outsider that was not measured differs too much in size; its distance is
-    then at least one minus the ratio of the sizes.
+    The distance of an outsider that was not measured is at least one minus the
+    ratio of the sizes.
     """
     seen = active.join(heads, "region").where("node <> pivot").join(measured, ["node", "pivot"], "left") \
         .select("region", "node", F.coalesce("linked", F.lit(False)).alias("linked"),
@@ -200,14 +213,16 @@ def _join_regions(texts: DataFrame, signed: DataFrame, members: DataFrame, words
     sets = None
     parity = keep(signed.select("node", "parity").join(members.select("node").distinct(), "node", "left_semi")
                   .dropDuplicates(["node"]), "region-parity")
-    active, tested, pivots = members, None, 1
+    active, tested, pivots = keep(members.join(_coarse(parity), "node"), "regions"), None, 1
+    far = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"pivot_{name}"))) for name in COARSE)
     while not active.isEmpty():
         order = Window.partitionBy("region").orderBy("node")
         heads = active.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots) \
-            .select("region", F.col("node").alias("pivot"), F.col("n").alias("pivot_n"), F.col("root").alias("pivot_root"))
+            .select("region", F.col("node").alias("pivot"), F.col("n").alias("pivot_n"), F.col("root").alias("pivot_root"),
+                    *[F.col(name).alias(f"pivot_{name}") for name in COARSE])
         heads = keep(heads, "pivots")
         pairs = active.join(heads, "region").where("node > pivot and root <> pivot_root") \
-            .where(f"100 * least(n, pivot_n) >= {percent} * greatest(n, pivot_n)") \
+            .where(f"100 * least(n, pivot_n) >= {percent} * greatest(n, pivot_n)").where(_may_link(far, percent)) \
             .select("node", "pivot", "n", "pivot_n").distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["node", "pivot"], "left_anti")
@@ -228,6 +243,6 @@ def _join_regions(texts: DataFrame, signed: DataFrame, members: DataFrame, words
         found = measured.where("linked").select("node", F.col("pivot").alias("root"))
         links = keep(connected_components(links.union(found)), "links")
         rest = rest.drop("root").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        active = keep(_open_regions(rest.select("region", "node", "n", "root")), "regions")
+        active = keep(_open_regions(rest.select("region", "node", "n", "root", *COARSE)), "regions")
         pivots *= MORE_PIVOTS
     return links
