@@ -65,6 +65,8 @@ class Action:
     risk_factor: float
     fixed_cost: float | None = None  # None: priced from the shipment cost
     cost_multiplier: float = 0.0
+    reason: str = ""
+    tradeoff: str = ""
 
 
 @dataclass(frozen=True)
@@ -72,9 +74,15 @@ class PrescriptionSettings:
     """Mitigation catalogue and the weights of the objective score."""
 
     actions: tuple[Action, ...] = (
-        Action("A", "Air Freight", 2.0, "LOW", 0.20, fixed_cost=15000.0),
-        Action("B", "Secondary Supplier", 7.0, "MEDIUM", 0.50, cost_multiplier=1.10),
-        Action("C", "Delay Final Product Launch", None, "HIGH", 1.00, fixed_cost=0.0),
+        Action("A", "Air Freight", 2.0, "LOW", 0.20, fixed_cost=15000.0,
+               reason="Air freight sharply reduces transit time and delay risk.",
+               tradeoff="Higher fixed cost but much faster delivery."),
+        Action("B", "Secondary Supplier", 7.0, "MEDIUM", 0.50, cost_multiplier=1.10,
+               reason="A backup supplier reduces dependency on the delayed shipment.",
+               tradeoff="Moderate premium and delay with partial risk reduction."),
+        Action("C", "Delay Final Product Launch", None, "HIGH", 1.00, fixed_cost=0.0,
+               reason="Accept the model-predicted delay without mitigation spending.",
+               tradeoff="No added cost, but the full predicted delay and risk remain."),
     )
     cost_weight: float = 0.30
     delay_weight: float = 0.45

@@ -202,3 +202,17 @@ def top_late_shipments(complete_late: DataFrame, k: int = 10) -> DataFrame:
 def conform_training_table(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TRAINING_TABLE])
 
+
+def vendor_scorecard(prepared: DataFrame) -> DataFrame:
+    """Delivery record of each vendor; the quantiles of its delays are exact.
+
+    Spark counts each vendor's distinct whole-day delays before the shuffle, so
+    a vendor with a large share of the history costs a small histogram.
+    """
+    late = F.col("delayed") == 1
+    return prepared.groupBy("vendor").agg(
+        F.count(F.lit(1)).alias("shipments"), F.count_if(late).alias("late_shipments"),
+        (F.count_if(late) / F.count(F.lit(1))).alias("late_share"), F.avg("delay_days").alias("mean_delay_days"),
+        F.percentile("delay_days", 0.5).alias("median_delay_days"),
+        F.percentile("delay_days", 0.9).alias("p90_delay_days"),
+        F.sum(F.when(late, F.coalesce("line_item_value", F.lit(0.0))).otherwise(0.0)).alias("late_value"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import PrescriptionSettings, RiskBands
@@ -23,14 +23,15 @@ INPUT_COLUMNS = ("predicted_delay_days", "delay_probability", "shipment_cost",
                  "available_budget", "minimum_inventory")
 
 
-def forecast_inputs(forecasts: DataFrame, requests: DataFrame) -> DataFrame:
+def forecast_inputs(forecasts: DataFrame, requests: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Distinct logged forecasts with the ranking inputs of their request.
 
     Copies of a forecast share its request, so de-duplicating on
     (request_id, forecast_id) after the join reuses the join's partitioning.
+    ``extra`` forecast columns are carried.
     """
     f = forecasts.select("forecast_id", "request_id", "model_version",
-                         "delay_probability", "predicted_delay_days")
+                         "delay_probability", "predicted_delay_days", *extra)
     r = requests.select(
         "request_id", "shipment_id", "available_budget", "minimum_inventory",
         shipment_cost().alias("shipment_cost"), F.lit(True).alias("_request_found"))
@@ -123,6 +124,57 @@ def best_action(valid: DataFrame, keep: Sequence[str],
                  .select(*keep, "_a.option", "_a.cost", "_a.objective_score"))
 
 
+def explained(actions: DataFrame, settings: PrescriptionSettings = PrescriptionSettings()) -> DataFrame:
+    """Add ``reason`` and ``tradeoff`` to action rows; a shortfall leads the reason."""
+    def text(field: str) -> Column:
+        return F.coalesce(*[F.when(F.col("option") == a.option, F.lit(getattr(a, field))) for a in settings.actions])
+
+    lead = F.concat(F.lit("Infeasible: cost exceeds the available budget by $"),
+                    F.format_number("shortfall", 2), F.lit(". "))
+    return actions.withColumns({
+        "reason": F.concat(F.when(F.col("feasible"), F.lit("")).otherwise(lead), text("reason")),
+        "tradeoff": text("tradeoff")})
+
+
+def forecast_of_decisions(executed: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Each decision's latest forecast at its time of execution, as struct ``forecast``.
+
+    ``forecasts`` holds ``shipment_id``, ``scored_at``, ``forecast_id`` and any
+    other columns.  Decisions without an earlier forecast are left out.  Both
+    sides are ordered within one day of a shipment at a time, and only each
+    day's latest forecast is carried on, so a busy shipment is spread over its
+    days instead of being sorted in one task.
+    """
+    order = ["scored_at", "forecast_id"]
+    found = F.struct(*order, *[c for c in forecasts.columns if c not in order])
+    wanted = forecasts.join(executed.select("shipment_id").distinct(), "shipment_id", "left_semi")
+    events = wanted.select("shipment_id", F.col("scored_at").alias("_at"), found.alias("_forecast")).unionByName(
+        executed.select("shipment_id", F.col("executed_at").alias("_at"), "decision_id"),
+        allowMissingColumns=True).withColumn("_day", F.to_date("_at"))
+    earlier = Window.partitionBy("shipment_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("shipment_id", "_day").agg(F.max("_forecast").alias("_last")) \
+        .select("shipment_id", "_day", F.max("_last").over(earlier).alias("_before"))
+    same_day = F.max("_forecast").over(Window.partitionBy("shipment_id", "_day").orderBy("_at"))
+    return events.withColumn("_today", same_day).where("decision_id is not null") \
+        .join(days, ["shipment_id", "_day"]) \
+        .select("decision_id", F.coalesce("_today", "_before").alias("forecast")).where("forecast is not null")
+
+
+def followed_recommendations(decisions: DataFrame) -> DataFrame:
+    """Per recommended option: how many decisions followed it, and how many of those succeeded.
+
+    ``decisions`` has one row per decision: recommended_option, selected_option, succeeded.
+    """
+    followed = F.col("selected_option") == F.col("recommended_option")
+    counts = decisions.groupBy("recommended_option").agg(
+        F.count(F.lit(1)).alias("decisions"), F.count_if(followed).alias("followed"),
+        F.count_if(followed & F.col("succeeded")).alias("successful"))
+    return counts.select(
+        "recommended_option", "decisions", "followed", (F.col("followed") / F.col("decisions")).alias("followed_share"),
+        "successful", F.when(F.col("followed") > 0, F.col("successful") / F.col("followed")).otherwise(F.lit(0.0))
+        .alias("success_rate"))
+
+
 RANK_COLUMNS = ("option", "title", "cost", "action_risk_level", "expected_delay_days",
                 "objective_score", "feasible", "rank", "recommendation_label")
 

@@ -1,13 +1,16 @@
-"""Evaluation jobs over scored holdout rows and the published model versions."""
+"""Evaluation jobs: scored holdout rows, published versions, and forecasts against real outcomes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
-from ..operators import kpis
+from ..operators import kpis, prescribe
 from ..operators import metrics as ops
 from ..sources import tables
+from .ledger import LedgerView, accepted_outcomes, executed_decisions
+from .prescription import valid_forecasts
 
 
 def classification_metrics(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -70,3 +73,39 @@ def finite_metrics_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_model_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current published model version with flattened metrics."""
     return kpis.current_model_version(tables.model_versions(spark, tables_dir))
+
+
+def prescription_outcome_summary(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per recommended option: the share of decisions that followed it, and their success."""
+    ledger = LedgerView(spark, tables_dir, settings)
+    executed = executed_decisions(ledger)
+    best = prescribe.best_action(valid_forecasts(spark, tables_dir, ["scored_at"]),
+                                 ["shipment_id", "scored_at", "forecast_id"], settings.prescription)
+    advised = prescribe.forecast_of_decisions(executed, best).select(
+        "decision_id", F.col("forecast.option").alias("recommended_option"))
+    succeeded = accepted_outcomes(ledger).where("success").select("decision_id", F.lit(True).alias("succeeded")).distinct()
+    return prescribe.followed_recommendations(
+        executed.select("decision_id", "selected_option").join(advised, "decision_id")
+        .join(succeeded, "decision_id", "left").fillna(False, ["succeeded"]))
+
+
+def live_forecast_accuracy(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Each model version's logged forecasts against real outcomes and its holdout quality."""
+    ledger = LedgerView(spark, tables_dir, settings)
+    forecasts = valid_forecasts(spark, tables_dir, ["scored_at"]).select(
+        "shipment_id", "scored_at", "forecast_id", "model_version", "delay_probability", "predicted_delay_days")
+    used = prescribe.forecast_of_decisions(executed_decisions(ledger), forecasts)
+    scored = ledger.read("model_feedback").select("decision_id", "actual_delay_days").join(used, "decision_id").select(
+        "forecast.model_version", "forecast.delay_probability",
+        F.when(F.col("actual_delay_days") > 0, 1).otherwise(0).alias("delayed"),
+        (F.col("actual_delay_days") - F.col("forecast.predicted_delay_days")).alias("error")).checkpoint()
+    live = scored.groupBy("model_version").agg(
+        F.count(F.lit(1)).alias("evaluated"), F.avg(F.abs("error")).alias("live_mae"), F.avg("error").alias("live_bias"))
+    auc = ops.roc_auc(scored, ["model_version"]).withColumnRenamed("roc_auc", "live_roc_auc")
+    holdout = tables.model_versions(spark, tables_dir).select(
+        "model_version", F.col("regressor_metrics.mae").alias("holdout_mae"),
+        F.col("classifier_metrics.roc_auc").alias("holdout_roc_auc"))
+    change = F.when(F.col("holdout_mae") != 0, 100 * (F.col("live_mae") - F.col("holdout_mae")) / F.col("holdout_mae"))
+    return live.join(auc, "model_version", "left").join(holdout, "model_version", "left").select(
+        "model_version", "evaluated", "live_mae", "live_bias", "live_roc_auc", "holdout_mae", "holdout_roc_auc",
+        change.alias("mae_change_pct"))

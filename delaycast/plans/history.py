@@ -149,3 +149,7 @@ def prepare_scoring_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shipment requests mapped to the 19 model features."""
     return ops.prepare_scoring_input(tables.shipment_requests(spark, tables_dir))
 
+
+def vendor_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often, how long and at what order value each vendor's shipments run late."""
+    return ops.vendor_scorecard(prepared_history(spark, tables_dir).dropDuplicates(["source_id"]))

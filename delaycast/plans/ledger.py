@@ -6,8 +6,8 @@ ledger already holds, so batches may overlap or replay: a key that is stored
 adds nothing.  A decision whose shipment (or an outcome whose decision) has
 not arrived yet is parked in a pending table and retried with every later
 batch, so the final ledger equals a single run over all messages whatever the
-batch boundaries.  The KPI jobs load all inbound records, then aggregate the
-stored tables.
+batch boundaries.  Reports only read: they aggregate a :class:`LedgerView`, which states
+the same ledger as lazy plans over the inbound records and writes nothing.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..config import DEFAULT, Settings
 from ..functions.ordering import global_position
@@ -30,6 +31,10 @@ from ..sources.snapshots import SnapshotTable
 
 log = logging.getLogger("delaycast")
 
+REJECTED = T.StructType([T.StructField("id", T.LongType()), T.StructField("reject_reason", T.StringType())])
+# Key and reason of messages that wait for a parent.
+ORPHANS = {"decisions": ("decision_id", "unknown_shipment"), "outcomes": ("outcome_id", "unknown_decision")}
+
 
 @dataclass
 class BatchResult:
@@ -44,8 +49,26 @@ def _pending(store: LedgerStore, kind: str) -> SnapshotTable:
     return store.staging(f"pending_{kind}", schema)
 
 
-def _write_rejects(store: LedgerStore, kind: str, rejects: DataFrame) -> None:
-    rejects.write.mode("append").parquet(f"{store.root}/_rejected/{kind}")
+def _log_rejects(store: LedgerStore, kind: str, rejects: DataFrame) -> None:
+    """Log rejected (id, reject_reason) rows once; a replayed message adds no row."""
+    table = store.staging(f"rejected_{kind}", REJECTED)
+    new = rejects.toDF("id", "reject_reason").dropDuplicates(["id"])
+    if table.generation() is not None:
+        new = new.join(table.read().select("id"), "id", "left_anti").checkpoint(eager=True)
+    table.append(new)
+
+
+def rejected_records(store: LedgerStore, kind: str) -> DataFrame:
+    """Records of ``kind`` that are rejected as of now, with their reason.
+
+    Messages that wait for their parent are listed only while they wait.
+    """
+    logged = store.staging(f"rejected_{kind}", REJECTED).read()
+    if kind == "shipments":
+        return logged
+    key, reason = ORPHANS[kind]
+    waiting = _pending(store, kind).read().select(F.col(key).alias("id"), F.lit(reason).alias("reject_reason"))
+    return logged.unionByName(waiting)
 
 
 def _load_shipments(store: LedgerStore, requests: DataFrame) -> DataFrame:
@@ -65,8 +88,8 @@ def _load_shipments(store: LedgerStore, requests: DataFrame) -> DataFrame:
                         .drop("_stored", "_taken")
                         .checkpoint(eager=True))
     store.append_new("shipments", ops.shipment_ledger_rows(verdicts.filter("_new")))
-    _write_rejects(store, "shipments",
-                   verdicts.filter(~F.col("accepted")).select("request_id", "reject_reason"))
+    _log_rejects(store, "shipments",
+                 verdicts.filter(~F.col("accepted")).select("request_id", "reject_reason"))
     return verdicts.drop("_new")
 
 
@@ -78,17 +101,16 @@ def _load_decisions(store: LedgerStore, decisions: DataFrame, settings: Settings
     store.append_new("decisions", ops.decision_ledger_rows(verdicts))
     parked = verdicts.filter(F.col("reject_reason") == "unknown_shipment")
     pending.overwrite(parked.select(*DECISION_REQUESTS.fieldNames()))
-    _write_rejects(store, "decisions",
-                   verdicts.filter(F.col("reject_reason").isNotNull())
-                   .select("decision_id", "reject_reason"))
+    _log_rejects(store, "decisions", verdicts.filter(F.col("reject_reason") != "unknown_shipment")
+                 .select("decision_id", "reject_reason"))
     return verdicts
 
 
-def executed_decisions(store: LedgerStore) -> DataFrame:
+def executed_decisions(store: LedgerStore | LedgerView) -> DataFrame:
     return store.read("decisions").withColumnRenamed("id", "decision_id")
 
 
-def accepted_outcomes(store: LedgerStore) -> DataFrame:
+def accepted_outcomes(store: LedgerStore | LedgerView) -> DataFrame:
     return store.read("outcomes").withColumnRenamed("id", "outcome_id")
 
 
@@ -101,33 +123,25 @@ def _load_outcomes(store: LedgerStore, outcomes: DataFrame,
     added = store.append_new("outcomes", ops.outcome_ledger_rows(verdicts))
     parked = verdicts.filter(F.col("reject_reason") == "unknown_decision")
     pending.overwrite(parked.select(*OUTCOME_REPORTS.fieldNames()))
-    _write_rejects(store, "outcomes",
-                   verdicts.filter(F.col("reject_reason").isNotNull())
-                   .select("outcome_id", "reject_reason"))
+    _log_rejects(store, "outcomes", verdicts.filter(F.col("reject_reason") != "unknown_decision")
+                 .select("outcome_id", "reject_reason"))
     return verdicts, added
 
 
-def current_feedback(store: LedgerStore) -> DataFrame:
+def current_feedback(store: LedgerStore | LedgerView) -> DataFrame:
     """Evaluation of every executed decision against its latest stored outcome."""
     return ops.evaluate_decisions(accepted_outcomes(store), executed_decisions(store))
 
 
-def refresh_feedback(store: LedgerStore, added_outcomes: DataFrame) -> DataFrame:
-    """Re-evaluate only the decisions that received outcomes in this batch.
+def new_feedback(store: LedgerStore, added_outcomes: DataFrame) -> DataFrame:
+    """Feedback rows of the decisions that received outcomes in this batch.
 
-    Their feedback rows are replaced; every other decision keeps its stored
-    row.  The result, written as the table's next generation, equals a full
-    evaluation of the ledger.
+    They are appended; where a decision has several, the store reads the latest.
     """
-    if store.tables["model_feedback"].generation() is None:
-        # Nothing stored yet: every decision with an outcome is new.
-        return ops.feedback_ledger_rows(current_feedback(store)).checkpoint(eager=True)
     touched = added_outcomes.select("decision_id").distinct()
-    fresh = ops.evaluate_decisions(
+    return ops.feedback_ledger_rows(ops.evaluate_decisions(
         accepted_outcomes(store).join(touched, "decision_id", "left_semi"),
-        executed_decisions(store).join(touched, "decision_id", "left_semi"))
-    kept = store.read("model_feedback").join(touched, "decision_id", "left_anti")
-    return kept.unionByName(ops.feedback_ledger_rows(fresh)).checkpoint(eager=True)
+        executed_decisions(store).join(touched, "decision_id", "left_semi")))
 
 
 def load_batch(store: LedgerStore, requests: DataFrame | None = None,
@@ -146,7 +160,7 @@ def load_batch(store: LedgerStore, requests: DataFrame | None = None,
     if outcomes is not None:
         result.outcomes, added = _load_outcomes(store, outcomes, settings)
         if evaluate:
-            store.replace("model_feedback", refresh_feedback(store, added))
+            store.append_new("model_feedback", new_feedback(store, added))
             result.feedback = feedback_with_success(store)
     store.create()
     return result
@@ -179,6 +193,25 @@ def load_all(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT,
     return store, result
 
 
+class LedgerView:
+    """The ledger after every inbound record is loaded, as lazy plans; nothing is written.
+
+    ``read`` takes the names of the ledger tables, so reports work on a view
+    and on a stored ledger alike.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT):
+        shipments = ops.shipment_ledger_rows(ops.register_shipments(tables.shipment_requests(spark, tables_dir)))
+        self._tables = {"shipments": shipments, "decisions": ops.decision_ledger_rows(
+            ops.record_decisions(tables.decision_requests(spark, tables_dir), shipments))}
+        self._tables["outcomes"] = ops.outcome_ledger_rows(ops.record_outcomes(
+            tables.outcome_reports(spark, tables_dir), executed_decisions(self), settings.outcomes))
+        self._tables["model_feedback"] = ops.feedback_ledger_rows(current_feedback(self))
+
+    def read(self, name: str) -> DataFrame:
+        return self._tables[name]
+
+
 # --- queries -----------------------------------------------------------------
 
 def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,7 +265,7 @@ def latest_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All executed decisions, newest first, with a 1-based position."""
-    store, _ = load_all(spark, tables_dir, stages="sd")
+    store = LedgerView(spark, tables_dir)
     executed = executed_decisions(store)
     ordered = global_position(executed, [F.desc("executed_at"), F.desc("decision_id")])
     return ordered.select(
@@ -242,29 +275,29 @@ def decision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store, _ = load_all(spark, tables_dir, evaluate=False)
+    store = LedgerView(spark, tables_dir)
     return kpis.success_rate(executed_decisions(store), accepted_outcomes(store))
 
 
 def ledger_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store, _ = load_all(spark, tables_dir)
+    store = LedgerView(spark, tables_dir)
     return kpis.ledger_averages(executed_decisions(store), accepted_outcomes(store),
                                 store.read("model_feedback"))
 
 
 def feedback_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store, _ = load_all(spark, tables_dir)
+    store = LedgerView(spark, tables_dir)
     return kpis.feedback_error_summary(store.read("model_feedback"))
 
 
 def retraining_status(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    store, _ = load_all(spark, tables_dir, settings)
+    store = LedgerView(spark, tables_dir, settings)
     return kpis.retraining_status(store.read("model_feedback"),
                                   tables.model_versions(spark, tables_dir), settings.retraining)
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    store, _ = load_all(spark, tables_dir, settings)
+    store = LedgerView(spark, tables_dir, settings)
     return kpis.kpi_summary(executed_decisions(store), accepted_outcomes(store),
                             store.read("model_feedback"), tables.model_versions(spark, tables_dir),
                             settings.retraining)

@@ -8,6 +8,7 @@ the removal of retried forecast writes.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +27,15 @@ FORECAST_KEEP = ("forecast_id", "request_id", "shipment_id", "model_version",
                  "minimum_inventory", "shipment_cost")
 
 
-def checked_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def checked_forecasts(spark: SparkSession, tables_dir: str, extra: Sequence[str] = ()) -> DataFrame:
     """Distinct forecasts with their request inputs and reject reason."""
     inputs = ops.forecast_inputs(tables.forecast_log(spark, tables_dir),
-                                 tables.shipment_requests(spark, tables_dir))
+                                 tables.shipment_requests(spark, tables_dir), extra)
     return ops.with_reject_reason(inputs, known_col="_request_found")
 
 
-def valid_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checked_forecasts(spark, tables_dir).filter(F.col("reject_reason").isNull())
+def valid_forecasts(spark: SparkSession, tables_dir: str, extra: Sequence[str] = ()) -> DataFrame:
+    return checked_forecasts(spark, tables_dir, extra).filter(F.col("reject_reason").isNull())
 
 
 def shipment_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,6 +80,12 @@ def budget_feasibility(spark: SparkSession, tables_dir: str, settings: Settings
         "forecast_id", "option", "cost", "available_budget", "feasible", "shortfall")
 
 
+def explain_actions(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Reason and trade-off of every candidate action in words."""
+    return ops.explained(_actions(spark, tables_dir, settings), settings.prescription).select(
+        "forecast_id", "option", "feasible", "reason", "tradeoff")
+
+
 def best_action(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """The affordable action with the lowest score for every valid forecast."""
     return ops.best_action(valid_forecasts(spark, tables_dir), ["forecast_id"],

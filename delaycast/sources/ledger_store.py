@@ -4,9 +4,8 @@ Keys come from the inbound messages (request, decision and outcome ids), so a
 replayed batch finds its keys present and adds nothing.  New rows are
 materialised by a checkpoint before they are written, because a lazy plan
 that reads a table while appending to it would see its own output.
-Shipments, decisions and outcomes are append-only; ``model_feedback`` holds
-the evaluation of each decision's latest outcome, so it is replaced as a whole
-generation when later outcomes supersede earlier feedback.
+All four are append-only.  A later outcome of a decision adds a newer feedback
+row; reading ``model_feedback`` gives the latest row of each decision.
 """
 
 from __future__ import annotations
@@ -44,7 +43,14 @@ class LedgerStore:
         return self
 
     def read(self, name: str) -> DataFrame:
-        return self.tables[name].read()
+        """Rows of a ledger table; of ``model_feedback`` the latest of each decision."""
+        rows = self.tables[name].read()
+        if name != "model_feedback":
+            return rows
+        order = ["created_at", "id"]
+        rest = [c for c in rows.columns if c not in order]
+        latest = rows.groupBy("decision_id").agg(F.max(F.struct(*order, *rest)).alias("_latest"))
+        return latest.select(*[F.col("_latest")[c].alias(c) for c in rows.columns])
 
     def append_new(self, name: str, rows: DataFrame, key: str = "id") -> DataFrame:
         """Append rows whose key is not in the table yet; return what was added.
@@ -57,15 +63,11 @@ class LedgerStore:
         if table.generation() is None:
             new = rows.dropDuplicates([key])
         else:
-            present = self.read(name).select(key)
+            present = table.read().select(key)
             new = rows.join(present, key, "left_anti").dropDuplicates([key]).checkpoint(eager=True)
         table.append(new)
         return new
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the table's content as one new generation."""
-        self.tables[name].overwrite(rows.checkpoint(eager=True))
-
     def counts(self) -> DataFrame:
         parts = [self.read(name).agg(F.count(F.lit(1)).alias("row_count"))
                  .select(F.lit(name).alias("table_name"), "row_count")

@@ -116,9 +116,8 @@ def feedback_from_outcomes(outcomes: DataFrame, executed: DataFrame,
 
 
 def executed_snapshot(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Executed decisions as a stored table, the static side of the stream join."""
-    store, _ = ledger_jobs.load_all(spark, tables_dir, settings, stages="sd")
-    return ledger_jobs.executed_decisions(store)
+    """Executed decisions, materialised once as the static side of the stream join."""
+    return ledger_jobs.executed_decisions(ledger_jobs.LedgerView(spark, tables_dir, settings)).checkpoint()
 
 
 def feedback_stream(spark: SparkSession, outcome_path: str, executed: DataFrame, out_dir: str,

@@ -159,3 +159,45 @@ def test_a_later_batch_supersedes_feedback_of_its_decision_only(spark, scratch):
     assert fb == {10: 101, 20: 200}
     full = {r.decision_id: r.feedback_id for r in ledger.current_feedback(store).collect()}
     assert full == fb
+
+
+def test_reject_log_keeps_one_row_for_each_rejected_record(spark, scratch):
+    store = LedgerStore(spark, scratch, fresh=True)
+    batch = frames(spark, [shipment(1, "")], [decision(10, "S-1"), decision(11, "S-1", option="D")],
+                   [outcome(100, 10, 1.0, 1.0), outcome(101, 10, -1.0, 1.0)])
+
+    def rejected(kind):
+        return sorted((r.id, r.reject_reason) for r in ledger.rejected_records(store, kind).collect())
+
+    for _ in range(2):  # the second load is a replay
+        ledger.load_batch(store, *batch)
+        assert rejected("shipments") == [(1, "shipment_id")]
+        assert rejected("decisions") == [(10, "unknown_shipment"), (11, "option")]
+        assert rejected("outcomes") == [(100, "unknown_decision"), (101, "cost")]
+    ledger.load_batch(store, *frames(spark, [shipment(2, "S-1")], [], []))
+    assert rejected("decisions") == [(11, "option")]
+    assert rejected("outcomes") == [(101, "cost")]
+
+
+def test_feedback_is_appended_and_an_older_outcome_changes_nothing(spark, scratch):
+    store = LedgerStore(spark, scratch, fresh=True)
+    ledger.load_batch(store, *frames(spark, [shipment(1, "S-1")], [decision(10, "S-1")], [outcome(101, 10, 5.0, 9.0, day=3)]))
+    generation = store.tables["model_feedback"].generation()
+    ledger.load_batch(store, *frames(spark, [], [], [outcome(100, 10, 1.0, 1.0, day=1)]))
+    ledger.load_batch(store, *frames(spark, [], [], [outcome(102, 10, 2.0, 2.0, day=4)]))
+    assert [r.id for r in store.read("model_feedback").collect()] == [102]
+    assert store.tables["model_feedback"].read().count() == 2
+    assert store.tables["model_feedback"].generation() == generation
+
+
+def test_reports_write_no_ledger(spark, tmp_path, monkeypatch):
+    for name, rows, schema in (("shipment_requests", [shipment(1, "S-1")], SHIPMENT_REQUESTS),
+                               ("decision_requests", [decision(10, "S-1")], DECISION_REQUESTS),
+                               ("outcome_reports", [outcome(100, 10, 15500.0, 12.0)], OUTCOME_REPORTS),
+                               ("model_versions", [], MODEL_VERSIONS)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(ledger, "new_store", lambda *_: pytest.fail("a report opened a ledger store"))
+    assert ledger.kpi_summary(spark, str(tmp_path)).first().successful_decisions == 1
+    assert ledger.success_rate(spark, str(tmp_path)).first().success_rate == 1.0
+    assert ledger.ledger_averages(spark, str(tmp_path)).count() == 1
+    assert ledger.decision_history(spark, str(tmp_path)).first().decision_id == 10
