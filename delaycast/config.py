@@ -7,7 +7,7 @@ frozen dataclasses so a caller can pass a modified copy to any operator.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # The twelve categorical model features, in feature order.
 CATEGORICAL_FEATURES: tuple[str, ...] = (
@@ -165,8 +165,14 @@ class Settings:
     retraining: RetrainingPolicy = field(default_factory=RetrainingPolicy)
     outcomes: OutcomePolicy = field(default_factory=OutcomePolicy)
     trees: TreeSettings = PRODUCTION_TREES
+    # Chosen on validation rows: small leaves follow single very late deliveries.
+    regressor_leaf_rows: int = 400
     study: StudySettings = field(default_factory=StudySettings)
     split: SplitSettings = field(default_factory=SplitSettings)
 
+    @property
+    def regressor_trees(self) -> TreeSettings:
+        return replace(self.trees, min_child_rows=self.regressor_leaf_rows)
+
 
 DEFAULT = Settings()

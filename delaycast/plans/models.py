@@ -62,7 +62,7 @@ def fit_and_publish(store: ModelStore, split: DataFrame, settings: Settings,
     """
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
-    fitted = ops.fit_models(train, settings.trees)
+    fitted = ops.fit_models(train, settings.trees, settings.regressor_trees)
     keep = [c for c in ("source_id", "feedback_id", "delayed", "delay_days") if c in split.columns]
     scored = ops.score(fitted.model, test, keep)
     metrics = ops.holdout_metrics(scored).first().asDict()
@@ -85,7 +85,8 @@ def fit_part(spark: SparkSession, tables_dir: str, part: str,
              settings: Settings = DEFAULT) -> tuple[PipelineModel, DataFrame]:
     """Fit one model on the train part of the history as it is now; also returns the split."""
     split = split_history(spark, tables_dir, settings)
-    return ops.fit_models(split.filter(F.col("split") == "train"), settings.trees, parts=[part]).model, split
+    train = split.filter(F.col("split") == "train")
+    return ops.fit_models(train, settings.trees, settings.regressor_trees, parts=[part]).model, split
 
 
 def baseline(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> ModelSet:
