@@ -92,3 +92,22 @@ def test_conversations_from_quotations(spark):
              for r in build_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
     assert found == {1: (1, None, 0, "Shall we meet?\nOn Monday."), 2: (1, 1, 1, "Yes."), 3: (1, 2, 2, "Fine."), 4: (4, None, 0, "Well."),
                      5: (5, None, 0, ""), None: (None, None, 0, "Lost.")}
+
+
+def test_replies_to_repeated_texts_stay_in_their_conversation(spark):
+    # Made-up chats that run side by side; "Ok." and "Hello" occur in both.
+    rows = [(1, "Hello"), (2, "Lunch?\n> Hello"), (3, "Hello"), (4, "Tea?\n> Hello"),
+            (5, "Ok.\n> Lunch?\n> > Hello"), (6, "Ok.\n> Tea?\n> > Hello"),
+            (7, "At noon.\n> Ok.\n> > Lunch?\n> > > Hello"), (8, "At five.\n> Ok.\n> > Tea?\n> > > Hello"), (9, "Sure.\n> Ok.")]
+    found = {r.message_id: (r.conversation_id, r.parent_id)
+             for r in build_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert found == {1: (1, None), 2: (1, 1), 3: (3, None), 4: (3, 3), 5: (1, 2), 6: (3, 4), 7: (1, 5), 8: (3, 6), 9: (3, 6)}
+
+
+def test_a_text_held_by_most_messages_links_to_the_nearest(spark):
+    # Made-up chats of two messages with the same greeting.
+    rows = spark.range(4000).select(F.col("id").alias("message_id"), F.when(F.col("id") % 2 == 0, "Hello").otherwise(
+        F.concat(F.lit("Answer "), "id", F.lit("\n> Hello"))).alias("text"))
+    found = build_conversations(rows)
+    assert found.where("message_id % 2 = 1 and parent_id = message_id - 1").count() == 2000
+    assert found.where("parent_id is null").count() == 2000
