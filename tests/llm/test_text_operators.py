@@ -102,6 +102,22 @@ def test_licence_notices_in_long_and_odd_texts(spark):
     assert (found[0].x[0].first_word, found[0].x[0].last_word) == (5000, 5004)
 
 
+def test_licences_that_differ_in_a_word(spark):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License"
+              " as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.\n")
+    gnu = {"GPL-3.0": ("", "3"), "GPL-2.0": ("", "2"), "LGPL-3.0": ("Lesser ", "3"), "LGPL-2.1": ("Lesser ", "2.1"), "AGPL-3.0": ("Affero ", "3")}
+    texts = {name: header.format(*words) for name, words in gnu.items()} | {
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,"
+               " provided that the above copyright notice and this permission notice appear in all copies.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License."}
+    unknown = header.format("", "9")
+    rows = table(spark, [*texts.values(), "".join(texts.values()), texts["GPL-3.0"] * 2, unknown])
+    found = [[y.licence for y in r.x] for r in rows.select("doc_id", licenses.licences_in(F.col("text")).alias("x")).orderBy("doc_id").collect()]
+    assert found == [*([name] for name in texts), list(texts), ["GPL-3.0"] * 2, []]
+
+
 def test_edit_distance_against_the_plain_recurrence():
     rng = random.Random(5)
     for _ in range(200):
