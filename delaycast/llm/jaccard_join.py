@@ -8,12 +8,13 @@ Jaccard distance on shingle sets is a metric.  The join uses that twice:
    documents share come last in that order, which keeps regions small.  Regions
    are then cut into rings of set sizes, one radius wide, and each document is
    replicated into the next ring, where partners across the boundary meet.
-2. Pivots.  Each region picks pivots and measures its members against them.
+2. Pivots.  Each region picks a pivot and measures its members against it.
    Members within the radius join the pivot's component.  By the triangle
    inequality a linked member can only have further partners outside the
    component if some outsider is at most one radius further from the pivot;
-   only these boundary members stay, and the rest of the region is joined
-   again, with more pivots, until nothing is left.
+   only these boundary members and the outsiders stay.  They are compared with
+   more and more pivots, without that test, until nothing is left.  Pairs that
+   are already in one component are not measured.
 
 A region of near copies thus costs a few measurements for each member, not one
 for each pair.  Equal shingle sets are merged before the join.  Before two sets
