@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,25 @@ def small(ids: DataFrame, rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= rows else ids
 
 
+def sum_cells(rows: DataFrame, cells: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """Add up ``cells(batch)``, ``size`` whole numbers, over all batches of a table.
+
+    Each task adds up its own batches first; only sums other than zero are
+    shuffled, and no more than ``size`` of them reach the driver.
+    """
+    def add(batches):
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            total += cells(batch)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["cell", "total"])
+
+    total = np.zeros(size, np.int64)
+    for row in rows.mapInArrow(add, "cell long, total long").groupBy("cell").agg(F.sum("total").alias("total")).collect():
+        total[row["cell"]] = row["total"]
+    return total
+
+
 def crc_bucket(key: str, buckets: int):
     """Stable fold number of a key: crc32 of its text modulo ``buckets``."""
     return F.crc32(F.col(key).cast("string")) % buckets

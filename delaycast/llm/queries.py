@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from .corpus import crc_bucket, read
+from .clustering import cluster_vectors
+from .corpus import crc_bucket, keep, read
 from .decontamination import benchmark_items_in
 from .jaccard_join import jaccard_components
 from .language import language_of, train_language_model
@@ -15,8 +18,10 @@ from .neighbours import nearest_neighbours, usable_vectors
 from .packing import pack_documents
 from .quality import quality_of, train_quality_model
 from .sharding import shard_by_size
+from .text_scores import count_words, default_ranks, fit_text_model, read_ranks, score_texts
 from .token_files import read_token_files, write_token_files
 from .tokens import default_tokenizer, read_tokenizer
+from .vector_codes import compress_vectors
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,3 +88,40 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, exactly or with few edits."""
     leaks = benchmark_items_in(F.col("text"), read(spark, tables_dir, "benchmark"))
     return read(spark, tables_dir, "documents").select("doc_id", leaks.alias("items")).select("doc_id", F.inline("items"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, from a model that has not seen a seventh of them."""
+    docs, ranks = read(spark, tables_dir, "documents"), read_ranks(default_ranks())
+    held_out = crc_bucket("doc_id", 7) == 2
+    learnt = docs.where(~held_out).select("text")
+    counts = keep(count_words(learnt, ranks), "word-counts")
+    model = fit_text_model(learnt, counts, ranks)
+    return score_texts(docs, model, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.words).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
+def _digest(numbers) -> str:
+    """Hash of whole numbers in decimal, joined by commas."""
+    return sha256(",".join(map(str, numbers.reshape(-1).tolist())).encode()).hexdigest()
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings of 64 components in eight clusters, with each cluster's inertia and centroid."""
+    found, centroids = cluster_vectors(read(spark, tables_dir, "embeddings"), "vec_id", "embedding", width=64)
+    inertia = {row["cluster"]: row["inertia"] for row in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    clusters = spark.createDataFrame(
+        [(cluster, inertia[cluster], sum(inertia.values()), _digest(centroids[cluster])) for cluster in inertia],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings in 16 bytes each, with the coding error of every label."""
+    codes, codebooks = compress_vectors(read(spark, tables_dir, "embeddings"), "vec_id", "embedding", "label")
+    labels = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "own")
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("own"))).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(_digest(codebooks.entries) if codebooks else None).alias("codebooks_sha256"))
