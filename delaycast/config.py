@@ -88,6 +88,7 @@ class PrescriptionSettings:
     delay_weight: float = 0.45
     risk_weight: float = 0.25
     min_delay_scale: float = 7.0
+    shared_budget_share: float = 0.05  # of the shipments' own budgets, when they share one
     labels: tuple[str, ...] = ("RECOMMENDED", "SECOND-BEST", "THIRD-BEST")
 
 

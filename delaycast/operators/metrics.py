@@ -100,12 +100,12 @@ def regression_metrics(scored: DataFrame, group: Sequence[str] = GROUP) -> DataF
 
 
 def _grid_bin(score: Column, start: int, end: int) -> Column:
-    """Largest i in [start - 1, end] with i / 100 <= score, exact in doubles."""
+    """Largest i in [start - 1, end] with i / 100 <= score, exact in doubles; NaN is above all."""
     k0 = F.floor(score * 100).cast("int")
     k = (F.when((k0 + 1) / F.lit(100.0) <= score, k0 + 1)
           .when(k0 / F.lit(100.0) > score, k0 - 1)
           .otherwise(k0))
-    return F.greatest(F.least(k, F.lit(end)), F.lit(start - 1))
+    return F.when(F.isnan(score), F.lit(end)).otherwise(F.greatest(F.least(k, F.lit(end)), F.lit(start - 1)))
 
 
 def threshold_sweep(scored: DataFrame, group: Sequence[str] = GROUP,

@@ -117,6 +117,13 @@ def action_rows(valid: DataFrame, keep: Sequence[str],
                  .drop("infeasible", "option_order"))
 
 
+def with_options(valid: DataFrame, keep: Sequence[str],
+                 settings: PrescriptionSettings = PrescriptionSettings()) -> DataFrame:
+    """One row per input row with its actions as ``options`` of cost, objective_score and option."""
+    options = F.transform(_actions(settings), lambda a: F.struct(*[a[name].alias(name) for name in ("cost", "objective_score", "option")]))
+    return valid.select(*keep, options.alias("options"))
+
+
 def best_action(valid: DataFrame, keep: Sequence[str],
                 settings: PrescriptionSettings = PrescriptionSettings()) -> DataFrame:
     """The affordable action with the lowest score (ties: A, B, C order)."""

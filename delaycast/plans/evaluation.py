@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
-from ..operators import kpis, prescribe
+from ..operators import calibration, kpis, prescribe
 from ..operators import metrics as ops
 from ..sources import tables
 from .ledger import LedgerView, accepted_outcomes, executed_decisions
@@ -48,6 +48,11 @@ def select_regressor_trial(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.select_regressor_trial(tables.scored_holdout(spark, tables_dir))
 
 
+def calibrate_risk(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The late share that each run's scores really stand for, and its risk band."""
+    return calibration.calibrate_risk(tables.scored_holdout(spark, tables_dir), settings.risk)
+
+
 def candidate_threshold(scored: DataFrame, settings: Settings = DEFAULT) -> float:
     """Threshold of the winning classifier trial (a one-row result)."""
     return ops.select_classifier_trial(scored, settings.study).first()["threshold"]

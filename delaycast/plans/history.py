@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import drift, vendors
 from ..operators import prepare as ops
 from ..schemas import TRAINING_TABLE
 from ..session import work_dir
@@ -153,3 +154,18 @@ def prepare_scoring_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vendor_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often, how long and at what order value each vendor's shipments run late."""
     return ops.vendor_scorecard(prepared_history(spark, tables_dir).dropDuplicates(["source_id"]))
+
+
+def vendor_waiting_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each vendor's shipments still outstanding any number of days after schedule."""
+    return vendors.waiting_times(raw_history(spark, tables_dir))
+
+
+def vendor_track_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row's vendor lateness as known on the morning of its scheduled day."""
+    return vendors.track_record(raw_history(spark, tables_dir))
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far requests have moved away from the history, for each of the 19 model features."""
+    return drift.feature_drift(prepared_history(spark, tables_dir), prepare_scoring_input(spark, tables_dir))

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, Settings
 from ..functions.business import risk_level as risk_band
 from ..functions.business import shipment_cost as cost_expr
+from ..functions.dates import utc_date
+from ..operators import budget
 from ..operators import prescribe as ops
 from ..session import work_dir
 from ..sources import tables
+from .ledger import LedgerView
 
 log = logging.getLogger("delaycast")
 
@@ -133,3 +136,25 @@ def prescribe_logged_forecasts(spark: SparkSession, tables_dir: str, out_dir: st
     ops.audit_prescriptions(written, "forecast_id", strict=True)
     log.info("prescriptions written to %s", out)
     return written.select(*PRESCRIPTION_COLUMNS)
+
+
+def allocate_shared_budget(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """One action for every registered shipment, so that each year's shared budget does the most good.
+
+    The latest valid forecast of a shipment counts.  Logs each year's pool, the
+    money spent and the total score.
+    """
+    latest = valid_forecasts(spark, tables_dir, ["scored_at"]).withColumn(
+        "_latest", F.struct("scored_at", "forecast_id", "delay_probability", "predicted_delay_days")) \
+        .groupBy("request_id").agg(F.max("_latest").alias("_latest"), *[F.first(name).alias(name) for name in (
+            "shipment_cost", "available_budget", "minimum_inventory")]).select("*", "_latest.*")
+    registered = LedgerView(spark, tables_dir, settings).read("shipments").select(F.col("id").alias("request_id"))
+    received = tables.shipment_requests(spark, tables_dir).select("request_id", F.year(utc_date("received_at")).alias("pool"))
+    shipments = ops.with_options(latest.join(registered, "request_id").join(received, "request_id"),
+                                 ["request_id", "forecast_id", "pool", "available_budget"], settings.prescription) \
+        .withColumnRenamed("request_id", "id").checkpoint()
+    share = F.lit(settings.prescription.shared_budget_share)
+    pools = shipments.groupBy("pool").agg((F.sum("available_budget") * share).alias("money"))
+    chosen = budget.allocate(shipments.select("id", "pool", "options"), pools, len(settings.prescription.actions))
+    return chosen.join(shipments.select("id", "forecast_id"), "id").select(
+        F.col("id").alias("request_id"), "forecast_id", F.col("pool").alias("budget_year"), "option", "cost", "objective_score")
