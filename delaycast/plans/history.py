@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import drift, vendors
 from ..operators import prepare as ops
 from ..schemas import TRAINING_TABLE
-from ..session import work_dir
+from ..session import lasting_dir
 from ..sources import history as src
 from ..sources.snapshots import SnapshotTable
 from ..sources import tables
@@ -83,10 +83,9 @@ def delay_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         "source_id", *ops.delay_label_columns())
 
 
-def training_store(spark: SparkSession, store_dir: str | None = None) -> SnapshotTable:
-    if store_dir is None:
-        return SnapshotTable(spark, work_dir(spark, "training_table"), TRAINING_TABLE, fresh=True)
-    return SnapshotTable(spark, store_dir, TRAINING_TABLE)
+def training_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> SnapshotTable:
+    """The stored training table of a tables folder; every run replaces the same one."""
+    return SnapshotTable(spark, store_dir or lasting_dir(spark, "training_table", tables_dir), TRAINING_TABLE)
 
 
 def prepare_training_table(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -98,7 +97,7 @@ def prepare_training_table(spark: SparkSession, tables_dir: str, store_dir: str
     raw = raw_history(spark, tables_dir)  # explicit schema, required columns checked
     observation = Observation("history_dates")
     prepared = ops.prepare_history(raw, observation)
-    store = training_store(spark, store_dir)
+    store = training_store(spark, tables_dir, store_dir)
     store.overwrite(ops.conform_training_table(prepared))
     metrics = observation.get
     log.info("training table: %s input rows, %s dropped for unusable dates",
@@ -111,7 +110,7 @@ def prepare_training_table(spark: SparkSession, tables_dir: str, store_dir: str
 
 def training_table_roundtrip(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Overwrite the stored training table and read it back with its schema."""
-    store = training_store(spark, store_dir)
+    store = training_store(spark, tables_dir, store_dir)
     store.overwrite(ops.conform_training_table(prepared_history(spark, tables_dir)))
     return store.read()
 

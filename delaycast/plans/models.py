@@ -1,35 +1,37 @@
 """Model jobs: fit and publish the baseline set, score requests, prescribe.
 
-Every job fits what it needs on the history as it is when the job runs, so no
-result depends on an earlier run; jobs that need one forecast fit one model.
-Scoring carries the request
-columns through the model's ``transform``, so each row is scored once for
-both forecasts and never joined back.
+Training jobs fit on the history as it is when they run.  Scoring jobs load the
+current version from the registry of their tables folder and fit nothing; only
+where no version has been published yet, they publish the first one.  Scoring
+carries the request columns through the model's ``transform``, so each row is
+scored once for both forecasts and never joined back.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT, Settings
+from ..config import DEFAULT, NUMERIC_FEATURES, Settings
 from ..functions.business import shipment_cost
 from ..operators import features as feat
 from ..operators import models as ops
 from ..operators import prepare as prep
 from ..operators import prescribe as rank
 from ..operators import split as split_ops
-from ..session import work_dir
+from ..session import lasting_dir, work_dir
 from ..sources import tables
 from ..sources.model_store import IncompleteModelSetError, ModelStore
 from . import history
 
 log = logging.getLogger("delaycast")
 
+SPLIT_COLUMNS = ("source_id", "delayed")
 METRIC_NAMES = ("accuracy", "precision", "recall", "f1", "roc_auc", "mae", "rmse", "r2")
 
 
@@ -43,9 +45,10 @@ class ModelSet:
     test_rows: int
 
 
-def split_history(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Prepared history with its 80/20 stratified split, materialised once."""
-    prepared = history.prepared_history(spark, tables_dir).checkpoint(eager=True)
+def split_history(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT,
+                  columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Prepared history with its 80/20 stratified split, materialised once; only ``columns`` are written."""
+    prepared = history.prepared_history(spark, tables_dir).select(*columns).checkpoint(eager=True)
     return split_ops.stratified_split(prepared, settings=settings.split).checkpoint(eager=True)
 
 
@@ -89,9 +92,22 @@ def fit_part(spark: SparkSession, tables_dir: str, part: str,
     return ops.fit_models(train, settings.trees, settings.regressor_trees, parts=[part]).model, split
 
 
+def registry(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> ModelStore:
+    """The lasting model registry of a tables folder and its model settings."""
+    return ModelStore(spark, lasting_dir(spark, "registry", tables_dir, settings))
+
+
+def current_models(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> tuple[str, PipelineModel, list[str]]:
+    """Version, model set and feature list that score now; the first use publishes a version."""
+    store = registry(spark, tables_dir, settings)
+    current = store.current()
+    version = current["model_version"] if current else baseline(spark, tables_dir, settings).version
+    return version, *store.load_version(version)
+
+
 def baseline(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> ModelSet:
     """Fit both models on the history as it is now and publish them as a new version."""
-    store = ModelStore(spark, work_dir(spark, "registry"), fresh=True)
+    store = registry(spark, tables_dir, settings)
     result = fit_and_publish(store, split_history(spark, tables_dir, settings), settings)
     if result["published"] is None:
         raise RuntimeError("baseline metrics are not finite; no model set was published")
@@ -132,29 +148,28 @@ def scoring_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_delay_probability(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Probability that each requested shipment is delivered late."""
-    model, _ = fit_part(spark, tables_dir, "classifier", settings)
+    _, model, _ = current_models(spark, tables_dir, settings)
     features = prep.prepare_scoring_input(tables.shipment_requests(spark, tables_dir))
-    return ops.score(model, features, ["request_id"])
+    return ops.score(model, features, ["request_id"]).select("request_id", "delay_probability")
 
 
 def predict_delay_days(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Expected signed delay in days of each requested shipment."""
-    model, _ = fit_part(spark, tables_dir, "regressor", settings)
+    _, model, _ = current_models(spark, tables_dir, settings)
     features = prep.prepare_scoring_input(tables.shipment_requests(spark, tables_dir))
-    return ops.score(model, features, ["request_id"])
+    return ops.score(model, features, ["request_id"]).select("request_id", "predicted_delay_days")
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Scores of every request before saving the model set and after loading it."""
-    models = baseline(spark, tables_dir, settings)
-    store = ModelStore(spark, work_dir(spark, "registry"), fresh=True)
-    path = work_dir(spark, "model_roundtrip")
-    store.save(models.model, models.features, path)
+    _, model, names = current_models(spark, tables_dir, settings)
+    store, path = registry(spark, tables_dir, settings), work_dir(spark, "model_roundtrip")
+    store.save(model, names, path)
     loaded, features = store.load(path)
-    if features != models.features:
+    if features != names:
         raise IncompleteModelSetError("feature list changed in the round trip")
     rows = prep.prepare_scoring_input(tables.shipment_requests(spark, tables_dir)).checkpoint()
-    before = ops.score(models.model, rows, ["request_id"]).select(
+    before = ops.score(model, rows, ["request_id"]).select(
         "request_id", F.col("delay_probability").alias("probability_before"),
         F.col("predicted_delay_days").alias("days_before"))
     after = ops.score(loaded, rows, ["request_id"]).select(
@@ -172,10 +187,10 @@ def prescribe_shipments(spark: SparkSession, tables_dir: str, out_dir: str | Non
     the scored rows are materialised before valid and rejected rows part.
     Rejected requests are written with their reason under ``out_dir``.
     """
-    models = baseline(spark, tables_dir, settings)
+    version, model, _ = current_models(spark, tables_dir, settings)
     out = out_dir or work_dir(spark, "prescribe_shipments")
     keep = ["request_id", "shipment_id", "available_budget", "minimum_inventory", "shipment_cost"]
-    scored = ops.score(models.model, scoring_rows(spark, tables_dir), keep)
+    scored = ops.score(model, scoring_rows(spark, tables_dir), keep)
     checked = rank.with_reject_reason(scored).checkpoint(eager=True)
     (checked.filter(F.col("reject_reason").isNotNull())
             .select("request_id", "shipment_id", "reject_reason")
@@ -189,7 +204,7 @@ def prescribe_shipments(spark: SparkSession, tables_dir: str, out_dir: str | Non
                "risk_level", "option", "cost", "action_risk_level", "expected_delay_days",
                "objective_score", "feasible", "rank", "recommendation_label"]
     ranked.select(*columns).write.mode("errorifexists").parquet(f"{out}/ranked")
-    log.info("model %s prescriptions written to %s", models.version, out)
+    log.info("model %s prescriptions written to %s", version, out)
     return spark.read.parquet(f"{out}/ranked")
 
 
@@ -201,31 +216,28 @@ def publish_model(spark: SparkSession, tables_dir: str, settings: Settings = DEF
     return store.table()
 
 
-
-
 # --- splits and features -----------------------------------------------------
 
 def stratified_split(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Exact, seeded 80/20 split of the prepared history, stratified on the label."""
-    return split_history(spark, tables_dir, settings).select("source_id", "delayed", "split")
+    return split_history(spark, tables_dir, settings, SPLIT_COLUMNS)
 
 
 def validation_split(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """The train part split again into inner-train and validation: 64/16/20."""
-    split = split_history(spark, tables_dir, settings)
-    return split_ops.validation_split(split, settings=settings.split).select(
-        "source_id", "delayed", "split")
+    split = split_history(spark, tables_dir, settings, SPLIT_COLUMNS)
+    return split_ops.validation_split(split, settings=settings.split).select("source_id", "delayed", "split")
 
 
 def class_weight(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Positive-class weight from the train part's label counts."""
-    train = split_history(spark, tables_dir, settings).filter(F.col("split") == "train")
+    train = split_history(spark, tables_dir, settings, SPLIT_COLUMNS).filter(F.col("split") == "train")
     return split_ops.class_weight(train, multiplier=settings.trees.class_weight_multiplier)
 
 
 def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median fill value of each numeric feature over the prepared rows."""
-    return feat.impute_median(history.prepared_history(spark, tables_dir).checkpoint(eager=True))
+    return feat.impute_median(history.prepared_history(spark, tables_dir).select(*NUMERIC_FEATURES).checkpoint(eager=True))
 
 
 def impute_mode(spark: SparkSession, tables_dir: str) -> DataFrame:

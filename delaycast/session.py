@@ -9,6 +9,7 @@ session without the setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import tempfile
 import uuid
@@ -77,5 +78,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/delaycast/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, name: str, *owner: object) -> str:
+    """The folder under the checkpoint folder that every run for the same ``owner`` shares."""
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/delaycast/{name}-{hashlib.sha256(repr(owner).encode()).hexdigest()[:12]}"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -1,8 +1,15 @@
-"""The retraining gate: nothing is fitted or published when the trigger is off."""
+"""Retraining: the trigger's gate, a completed run, and a run whose metrics are not finite."""
 
 from __future__ import annotations
 
-from delaycast.plans import learning
+import dataclasses
+
+import pytest
+from pyspark.sql import functions as F
+
+from delaycast.config import DEFAULT, TreeSettings
+from delaycast.plans import history, learning, ledger
+from delaycast.plans import models as model_jobs
 from delaycast.schemas import MODEL_VERSIONS, TRAINING_TABLE
 from delaycast.sources.ledger_store import LedgerStore
 from delaycast.sources.model_store import ModelStore
@@ -18,3 +25,80 @@ def test_not_required_publishes_nothing(spark, scratch):
     assert row.reason == "Insufficient feedback: 0 of 5 required records are available."
     assert row.model_version is None and row.accuracy is None
     assert registry.current() is None
+
+
+FAST = dataclasses.replace(DEFAULT, trees=TreeSettings(n_trees=2, max_depth=2))
+
+
+def run(spark, sf0001, registry):
+    versions = spark.createDataFrame([], MODEL_VERSIONS)
+    prepared = history.prepared_history(spark, sf0001)
+    return learning.retrain(spark, ledger.LedgerView(spark, sf0001), prepared, registry, versions, FAST).first(), prepared.count()
+
+
+def test_completed_retraining_publishes_history_and_feedback(spark, sf0001, scratch):
+    registry = ModelStore(spark, scratch, fresh=True)
+    row, rows = run(spark, sf0001, registry)
+    feedback = learning.feedback_training_rows(spark, sf0001).count()
+    assert (row.status, row.feedback_rows, row.training_rows) == ("completed", feedback, rows + feedback) and feedback > 0
+    assert registry.current()["model_version"] == row.model_version
+    registry.load_version(row.model_version)
+
+
+def test_retraining_with_metrics_that_are_not_finite_publishes_nothing(spark, sf0001, scratch, monkeypatch):
+    real = model_jobs.ops.holdout_metrics
+    monkeypatch.setattr(model_jobs.ops, "holdout_metrics", lambda scored: real(scored).withColumn("rmse", F.lit(float("nan"))))
+    registry = ModelStore(spark, scratch, fresh=True)
+    row, _ = run(spark, sf0001, registry)
+    assert (row.status, row.model_version, row.training_rows) == ("failed", None, None)
+    assert registry.current() is None
+
+
+def test_feedback_becomes_training_rows(spark, scratch):
+    """Hand-made messages: known attributes are kept, the others are Unknown, the delay is the one that happened."""
+    from .test_ledger import decision, frames, outcome, shipment
+
+    store = LedgerStore(spark, scratch, fresh=True)
+    ledger.load_batch(store, *frames(spark, [shipment(1, "S-1"), shipment(2, "S-2", scheduled_delivery_date="2026-02-10")],
+                                     [decision(10, "S-1"), decision(20, "S-2")], [outcome(100, 10, 15500.0, 12.5), outcome(200, 20, 15500.0, -3.0)]))
+    rows = {row.delay_days: row for row in learning.feedback_training_rows_from(store).collect()}
+    assert {days: (row.delayed, row.scheduled_month, row.scheduled_quarter) for days, row in rows.items()} == {12.5: (1, 9, 3), -3.0: (0, 2, 1)}
+    assert (rows[12.5].country, rows[12.5].vendor, rows[12.5].brand, rows[12.5].weight) == ("Nigeria", "Test Vendor", "Unknown", 500.0)
+    augmented = learning.augment(history.ops.conform_training_table(rows_of_history(spark)), learning.feedback_training_rows_from(store))
+    assert sorted((row.source_id, row.feedback_id is None, row.delay_days) for row in augmented.where("source_id is not null").collect()) == \
+        [(7, True, 4.0), (7, True, 4.0)]
+    assert augmented.where("source_id is null").count() == 2
+
+
+def rows_of_history(spark):
+    """Two equal prepared rows."""
+    values = {"source_id": 7, "delay_days": 4, "delayed": 1}
+    return spark.createDataFrame([tuple(values.get(name) for name in TRAINING_TABLE.fieldNames())] * 2, TRAINING_TABLE)
+
+
+@pytest.fixture()
+def published(spark, sf0001):
+    """A published version, after which nothing may be fitted."""
+    return model_jobs.baseline(spark, sf0001, FAST).version
+
+
+def test_scoring_jobs_use_the_published_version(spark, sf0001, published, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("a scoring job fitted a model")
+
+    monkeypatch.setattr(model_jobs.ops, "fit_models", refuse)
+    probability = {row.request_id: row.delay_probability for row in model_jobs.predict_delay_probability(spark, sf0001, FAST).collect()}
+    days = {row.request_id: row.predicted_delay_days for row in model_jobs.predict_delay_days(spark, sf0001, FAST).collect()}
+    ranked = model_jobs.prescribe_shipments(spark, sf0001, settings=FAST).collect()
+    assert ranked and all((row.delay_probability, row.predicted_delay_days) == (probability[row.request_id], days[row.request_id]) for row in ranked)
+    assert {row.rank for row in ranked} == {1, 2, 3} and all(row.feasible for row in ranked if row["rank"] == 1)
+    same = model_jobs.model_roundtrip(spark, sf0001, FAST).where("probability_before = probability_after and days_before = days_after")
+    assert same.count() == len(days)
+    assert model_jobs.current_models(spark, sf0001, FAST)[0] == published
+
+
+def test_the_training_table_is_replaced_not_added_to(spark, sf0001):
+    first = history.training_table_roundtrip(spark, sf0001).count()
+    assert history.training_table_roundtrip(spark, sf0001).count() == first
+    assert history.prepare_training_table(spark, sf0001).count() == first
+    assert history.training_store(spark, sf0001).read().count() == first

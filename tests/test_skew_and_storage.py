@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
+import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from delaycast.operators import ledger as ops
@@ -58,4 +59,16 @@ def test_snapshot_overwrite_adds_a_generation_and_keeps_old_files(spark, scratch
     reopened = SnapshotTable(spark, scratch + "/t", spark.range(1).schema)
     assert [r.id for r in reopened.read().collect()] == [100]
     assert reopened.generation() == 2
-    assert os.path.isdir(scratch + "/t/generation=000001")
+    assert len(glob.glob(scratch + "/t/generation=000001-*")) == 1
+
+
+def test_a_write_that_failed_earlier_does_not_block_the_next(spark, scratch):
+    table = SnapshotTable(spark, scratch + "/t", spark.range(1).schema)
+    table.overwrite(spark.range(3))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.overwrite(spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(
+            F.raise_error(F.lit("made-up failure")).cast("long")).alias("id")))
+    reopened = SnapshotTable(spark, scratch + "/t", spark.range(1).schema)
+    assert reopened.read().count() == 3
+    reopened.overwrite(spark.range(7))
+    assert reopened.read().count() == 7
