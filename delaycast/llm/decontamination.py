@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ERROR_RATE = 0.08
+SHORTEST_ITEM = 25
 SHORTEST_PIECE = 6
 ITEMS_PER_PASS = 50_000
 
@@ -114,18 +115,20 @@ def _search(items: Broadcast, rate: float) -> Callable[[pa.Array], pa.Array]:
 
 
 def benchmark_items_in(text: Column, benchmark: DataFrame, item_column: str = "item_id", item_text_column: str = "text",
-                       rate: float = ERROR_RATE) -> Column:
+                       rate: float = ERROR_RATE, shortest: int = SHORTEST_ITEM) -> Column:
     """Benchmark items in each whole text, as an array of structs by item.
 
     Each has ``item_id`` (long), ``distance`` (edits, at most ``rate`` of the
     item's length) and ``end`` (in the normalised text).  Case, punctuation and
-    white space don't count.  Items without an id or without letters and digits
-    match nothing; repeated items count once.  Null, empty and clean texts get
+    white space don't count.  Items of fewer than ``shortest`` letters and digits
+    prove no leak, as any text may hold them; they and items without an id match
+    nothing.  Repeated items count once.  Null, empty and clean texts get
     an empty array.  A benchmark is small next to a corpus; one of more than
     ``ITEMS_PER_PASS`` items is searched for in several passes over each text.
     """
     rows = sorted({(int(row[0]), normalise(row[1])) for row in benchmark.select(item_column, item_text_column)
                   .where(F.col(item_column).isNotNull() & F.col(item_text_column).isNotNull()).toLocalIterator()})
+    rows = [row for row in rows if len(row[1]) >= shortest]
     kind = "array<struct<item_id long, distance long, end long>>"
     context = benchmark.sparkSession.sparkContext
     found = [F.arrow_udf(_search(context.broadcast(rows[first:first + ITEMS_PER_PASS]), rate), kind)(text)

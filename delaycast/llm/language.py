@@ -116,12 +116,11 @@ def fit(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs: i
 
 
 def train_language_model(labelled: DataFrame, text_column: str = "text", language_column: str = "lang",
-                         per_language: int = 600, excerpt: int = 1000) -> LanguageModel:
+                         per_language: int = 600, excerpt: int = 1000) -> LanguageModel | None:
     """Fit on at most ``per_language`` rows of each language, chosen by a hash of the text.
 
     Of each chosen text, ``excerpt`` characters from a hashed place are used.
-    Rows without a text or a language teach nothing.  Raises `ValueError` if
-    no row is left.
+    Rows without a text or a language teach nothing.  Returns None if no row is left.
     """
     text, lang = F.col(text_column), F.col(language_column)
     start = F.pmod(F.xxhash64(text, F.lit(1)), F.greatest(F.length(text) - excerpt, F.lit(1))) + 1
@@ -130,7 +129,7 @@ def train_language_model(labelled: DataFrame, text_column: str = "text", languag
         .select(lang.alias("lang"), F.xxhash64(text).alias("hash"), text.substr(start.cast("int"), F.lit(excerpt)).alias("text")) \
         .withColumn("rank", rank).where(F.col("rank") <= per_language).select("lang", "text").toPandas()
     if rows.empty:
-        raise ValueError("no labelled text to learn from")
+        return None
     languages = sorted(rows["lang"].unique())
     batch = pa.RecordBatch.from_pydict({"text": pa.array(rows["text"], pa.string())})
     parts = [(*_windows(data, offsets), len(offsets) - 1) for _, data, offsets in text_slices(batch, "text")]
@@ -138,11 +137,15 @@ def train_language_model(labelled: DataFrame, text_column: str = "text", languag
     return fit(np.concatenate([windows for windows, _, _ in parts]), labels, languages)
 
 
-def language_of(model: LanguageModel, text: Column) -> Column:
+def language_of(model: LanguageModel | None, text: Column) -> Column:
     """A struct of ``lang`` and ``score`` (0 to 1) for each whole text.
 
-    Texts that are null or have no letter get ``und`` and score 0.
+    Texts that are null or have no letter get ``und`` and score 0, and so do
+    all texts without a model.  A very long text is judged by all its windows.
     """
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    if model is None:
+        return unknown
     names = pa.array([*model.languages, UNKNOWN])
 
     @F.arrow_udf("lang string, score double")
@@ -155,5 +158,4 @@ def language_of(model: LanguageModel, text: Column) -> Column:
             scores.append(np.clip(sums.max(axis=1), 0, 1).astype(np.float64))
         return pa.StructArray.from_arrays([names.take(pa.array(np.concatenate(best))), pa.array(np.concatenate(scores))], ["lang", "score"])
 
-    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     return F.when(text.rlike(r"\p{L}"), predict(text)).otherwise(unknown)

@@ -110,7 +110,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_column: str = "do
     """Fit on at most ``rows`` labelled documents, chosen by a hash of their ids.
 
     Rows without an id or a label teach nothing; a null text is an empty one.
-    Raises `ValueError` if no row is left.
+    If no row is left, every text gets 0.5.
     """
     statistics = F.arrow_udf(lambda texts: pa.array(_statistics(texts).tolist(), pa.list_(pa.float32())), "array<float>")
     chosen = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")) \
@@ -118,7 +118,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_column: str = "do
     sample = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id") \
         .select("label", statistics("text").alias("x")).limit(2 * rows).toPandas()
     if sample.empty:
-        raise ValueError("no labelled document to learn from")
+        return TreeModel(0.0, np.zeros((0, 1), np.int64), np.zeros((0, 1), np.float32), np.zeros((0, 2)))
     return fit_trees(np.stack(sample["x"].to_numpy()), sample["label"].to_numpy(np.float64))
 
 

@@ -20,13 +20,14 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
+_GAP = ord("A")  # free, as no capital is left in lower-cased text
 
 
 def byte_map(drop: bytes = b"") -> np.ndarray:
-    """Lower-cases A-Z and turns white space and the bytes of ``drop`` into 0."""
+    """Lower-cases A-Z and turns white space and the bytes of ``drop`` into gaps."""
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
-    table[list(SPACES + drop)] = 0
+    table[list(SPACES + drop)] = _GAP
     return table
 
 
@@ -73,7 +74,7 @@ def shingle(data: np.ndarray, offsets: np.ndarray, size: int, table: np.ndarray)
     """
     chars = table[data]
     inside = np.zeros(len(chars) + 2, np.int8)
-    np.not_equal(chars, 0, out=inside[1:-1].view(bool))
+    np.not_equal(chars, _GAP, out=inside[1:-1].view(bool))
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
     up, down = _power_tables(len(chars) + 1)
