@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from ..session import work_dir
 
 SLICE_BYTES = 2 << 20
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables that this process has written
 _LINE_FEED = pa.scalar(b"\n", pa.large_binary()), pa.scalar(b"", pa.large_binary())
 
 
@@ -20,15 +22,21 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def keep(df: DataFrame, name: str) -> DataFrame:
+def keep(df: DataFrame, name: str, instead_of: DataFrame | None = None) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back.
 
     The written table cuts the lineage, survives lost executors and is
-    compressed and column-pruned when it is read again.
+    compressed and column-pruned when it is read again.  ``instead_of`` is a
+    table of an earlier call that nothing reads any more; its files are removed.
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    kept = df.sparkSession.read.schema(df.schema).parquet(path)
+    _paths[kept] = path
+    if instead_of is not None:
+        old = df.sparkSession._jvm.org.apache.hadoop.fs.Path(_paths.pop(instead_of))
+        old.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(old, True)
+    return kept
 
 
 def small(ids: DataFrame, rows: int = 1_000_000) -> DataFrame:

@@ -40,6 +40,7 @@ from .shingles import byte_map, mix, shingle
 COMMON_SAMPLE = 20_000
 COMMON_IN = 3
 PARITY_LONGS = 16
+SETS_AT_ONCE = 512
 MORE_PIVOTS = 8
 COARSE = [f"coarse{i}" for i in range(4)]
 
@@ -77,6 +78,16 @@ def _common_shingles(texts: DataFrame, size: int) -> np.ndarray:
     return np.sort(counts.where(F.col("count") >= COMMON_IN).toPandas()["shingle"].to_numpy(np.int64)).view(np.uint64)
 
 
+def _parity(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For each set, whether an odd number of its shingles falls on each of ``64 * PARITY_LONGS`` bits."""
+    bits, packed = 64 * PARITY_LONGS, [np.zeros(0, np.uint8)]
+    for first in range(0, len(at) - 1, SETS_AT_ONCE):
+        own = at[first:first + SETS_AT_ONCE + 1]
+        cells = np.repeat(np.arange(len(own) - 1) * bits, np.diff(own)) + (hashes[own[0]:own[-1]] % np.uint64(bits)).astype(np.int64)
+        packed.append(np.packbits((np.bincount(cells, minlength=bits * (len(own) - 1)) & 1).astype(np.uint8)))
+    return np.concatenate(packed).view(np.int64)
+
+
 def _signatures(texts: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
     """Set size, set hash and first shingles of every document."""
     common = np.sort(common)
@@ -91,12 +102,9 @@ def _signatures(texts: DataFrame, size: int, percent: int, common: np.ndarray) -
             first = np.where(count > 0, count - -(-count * percent // 100) + 1, 0)
             taken = np.arange(len(hashes)) - np.repeat(at[:-1], count) < np.repeat(first, count)
             ends = np.concatenate([[0], np.cumsum(first)])
-            bits = 64 * PARITY_LONGS
-            cells = np.repeat(np.arange(len(count)) * bits, count) + (hashes % np.uint64(bits)).astype(np.int64)
-            odd = (np.bincount(cells, minlength=bits * len(count)) & 1).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("id"), pa.array(count), pa.array(node), list_array(hashes[order][taken].view(np.int64), ends),
-                 list_array(np.packbits(odd).view(np.int64), np.arange(len(count) + 1) * PARITY_LONGS)],
+                 list_array(_parity(hashes, at), np.arange(len(count) + 1) * PARITY_LONGS)],
                 ["id", "n", "node", "first", "parity"])
 
     kind = texts.schema["id"].dataType.simpleString()
@@ -131,7 +139,7 @@ def _may_link(apart: Column, percent: int) -> Column:
 def _coarse(parity: DataFrame) -> DataFrame:
     """Parity bits folded to a quarter, small enough to travel with every region row."""
     fold = lambda i: reduce(Column.bitwiseXOR, [F.col("parity")[at] for at in range(i, PARITY_LONGS, len(COARSE))])
-    return parity.select("node", *[fold(i).alias(name) for i, name in enumerate(COARSE)])
+    return parity.select("node", "n", *[fold(i).alias(name) for i, name in enumerate(COARSE)])
 
 
 def _bounds(pairs: DataFrame, parity: DataFrame, percent: int) -> DataFrame:
@@ -194,8 +202,8 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     sets = signed.where("n > 0 and id is not null")
     rows = sets.groupBy("node").agg(F.first("n").alias("n"), F.first("first").alias("first")) \
         .select("node", "n", F.explode("first").alias("region"))
-    shared = rows.groupBy("region").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = rows.join(shared.select("region"), "region", "left_semi")
+    shared = keep(rows.groupBy("region").count().where("count > 1").select("region"), "shared-shingles")
+    members = rows.join(small(shared), "region", "left_semi")
     members = keep(_open_regions(_rings(members, percent).withColumn("root", F.col("node"))), "regions")
     roots = _join_regions(texts, sets, members, words, percent)
 
@@ -208,33 +216,37 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
 
 def _join_regions(texts: DataFrame, signed: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Component (``root``) of every set (``node``) that links to another one."""
-    links = members.select("node", "root").limit(0)
+    links = members.sparkSession.createDataFrame([], "node long, root long")
     if members.isEmpty():
         return links
     sets = None
-    parity = keep(signed.select("node", "parity").join(members.select("node").distinct(), "node", "left_semi")
+    parity = keep(signed.select("node", "n", "parity").join(members.select("node").distinct(), "node", "left_semi")
                   .dropDuplicates(["node"]), "region-parity")
-    active, tested, pivots = keep(members.join(_coarse(parity), "node"), "regions"), None, 1
+    details = _coarse(parity)
+    active, tested, pivots = keep(members.join(details.drop("n"), "node"), "regions", instead_of=members), None, 1
+    heads_before = None
     far = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"pivot_{name}"))) for name in COARSE)
     while not active.isEmpty():
         order = Window.partitionBy("region").orderBy("node")
-        heads = active.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots) \
-            .select("region", F.col("node").alias("pivot"), F.col("n").alias("pivot_n"), F.col("root").alias("pivot_root"),
+        heads = active.select("region", "node").withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots) \
+            .join(details, "node").join(links, "node", "left") \
+            .select("region", F.col("node").alias("pivot"), F.col("n").alias("pivot_n"), F.coalesce("root", "node").alias("pivot_root"),
                     *[F.col(name).alias(f"pivot_{name}") for name in COARSE])
-        heads = keep(heads, "pivots")
+        heads = keep(heads, "pivots", instead_of=heads_before)
+        heads_before = heads
         pairs = active.join(heads, "region").where("node > pivot and root <> pivot_root") \
             .where(f"100 * least(n, pivot_n) >= {percent} * greatest(n, pivot_n)").where(_may_link(far, percent)) \
             .select("node", "pivot", "n", "pivot_n").distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["node", "pivot"], "left_anti")
-        bounds = keep(_bounds(pairs, parity, percent), "bounds")
+        bounds = keep(_bounds(pairs, parity.drop("n"), percent), "bounds")
         nodes = bounds.where("close").select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
         if sets is not None:
             nodes = nodes.join(sets, "node", "left_anti")
         if sets is None or not nodes.isEmpty():
             more = _full_sets(texts, signed, nodes, words)
             sets = more if sets is None else sets.union(more)
-        measured = keep(_measure(bounds, sets, percent), "distances")
+        measured = keep(_measure(bounds, sets, percent), "distances", instead_of=bounds)
         seen = measured.select("node", "pivot")
         tested = seen if tested is None else tested.union(seen)
 
@@ -244,6 +256,6 @@ def _join_regions(texts: DataFrame, signed: DataFrame, members: DataFrame, words
         found = measured.where("linked").select("node", F.col("pivot").alias("root"))
         links = keep(connected_components(links.union(found)), "links")
         rest = rest.drop("root").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        active = keep(_open_regions(rest.select("region", "node", "n", "root", *COARSE)), "regions")
+        active = keep(_open_regions(rest.select("region", "node", "n", "root", *COARSE)), "regions", instead_of=active)
         pivots *= MORE_PIVOTS
     return links
