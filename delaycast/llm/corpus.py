@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 from weakref import WeakKeyDictionary
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 
+T = TypeVar("T")
 SLICE_BYTES = 2 << 20
 _paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables that this process has written
 _LINE_FEED = pa.scalar(b"\n", pa.large_binary()), pa.scalar(b"", pa.large_binary())
@@ -39,6 +41,21 @@ def keep(df: DataFrame, name: str, instead_of: DataFrame | None = None) -> DataF
     return kept
 
 
+_helper: dict[object, object] = {}
+
+
+def worker_helper(key: object, make: Callable[[], T]) -> T:
+    """The one large helper that a Python worker keeps between tasks.
+
+    A task that needs another one replaces it, so that helpers of earlier
+    stages don't add up in a worker's memory.
+    """
+    if key not in _helper:
+        _helper.clear()
+        _helper[key] = make()
+    return _helper[key]
+
+
 def small(ids: DataFrame, rows: int = 1_000_000) -> DataFrame:
     """Mark a narrow id table for broadcast if it is counted to be small enough; else leave it to Spark."""
     return F.broadcast(ids) if ids.count() <= rows else ids

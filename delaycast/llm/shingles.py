@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from .corpus import SLICE_BYTES, worker_helper
+
 _RANDOM = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_CODES = _RANDOM.integers(1, 2**64, 256, np.uint64)
 _PLACES = _RANDOM.integers(0, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -44,17 +46,10 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
-_tables: dict[str, np.ndarray] = {}
-
-
 def _power_tables(count: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_tables.get("up", ())) < count:
-        count = max(count, (2 << 20) + 4096)
-        tables = _powers(_BASE, count), _powers(_INVERSE, count)
-        if count > 8 << 20:  # for one very long text; not worth keeping
-            return tables
-        _tables["up"], _tables["down"] = tables
-    return _tables["up"], _tables["down"]
+    tables = lambda size: (_powers(_BASE, size), _powers(_INVERSE, size))
+    usual = SLICE_BYTES + 4096
+    return worker_helper("powers", lambda: tables(usual)) if count <= usual else tables(count)  # a longer text is rare
 
 
 @dataclass

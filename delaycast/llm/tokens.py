@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 
+from .corpus import worker_helper
+
 CACHE_ENTRIES = 600_000
 
 #: How byte-level BPE vocabularies of this family cut a text into words.
@@ -95,10 +96,9 @@ class TextEncoder:
         return b"".join(map(self.words.__getitem__, self.find(first))) + ids
 
 
-@lru_cache(maxsize=1)
 def text_encoder(definition: str) -> TextEncoder:
-    """One encoder for all tasks of a Python worker, so that later tasks find its words."""
-    return TextEncoder(definition)
+    """One encoder for all tasks of a stage in a Python worker, so that later tasks find its words."""
+    return worker_helper(("text encoder", definition), lambda: TextEncoder(definition))
 
 
 def as_ids(ids: bytes) -> np.ndarray:
