@@ -16,6 +16,7 @@ from ..session import work_dir
 
 T = TypeVar("T")
 SLICE_BYTES = 2 << 20
+_TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables that this process has written
 _LINE_FEED = pa.scalar(b"\n", pa.large_binary()), pa.scalar(b"", pa.large_binary())
 
@@ -28,11 +29,18 @@ def keep(df: DataFrame, name: str, instead_of: DataFrame | None = None) -> DataF
     """Write ``df`` under the shared checkpoint folder and read it back.
 
     The written table cuts the lineage, survives lost executors and is
-    compressed and column-pruned when it is read again.  ``instead_of`` is a
-    table of an earlier call that nothing reads any more; its files are removed.
+    compressed and column-pruned when it is read again.  The shuffle files that
+    writing it took are removed as soon as it is written, not when the driver
+    next collects its garbage.  ``instead_of`` is a table of an earlier call that
+    nothing reads any more; its files are removed.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = work_dir(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(_TIDY, "false")
+    conf.set(_TIDY, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_TIDY, before)
     kept = df.sparkSession.read.schema(df.schema).parquet(path)
     _paths[kept] = path
     if instead_of is not None:
