@@ -17,6 +17,7 @@ from ..session import work_dir
 T = TypeVar("T")
 SLICE_BYTES = 2 << 20
 _TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables that this process has written
 _LINE_FEED = pa.scalar(b"\n", pa.large_binary()), pa.scalar(b"", pa.large_binary())
 
@@ -25,22 +26,26 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def keep(df: DataFrame, name: str, instead_of: DataFrame | None = None) -> DataFrame:
+def keep(df: DataFrame, name: str, instead_of: DataFrame | None = None, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back.
 
     The written table cuts the lineage, survives lost executors and is
     compressed and column-pruned when it is read again.  The shuffle files that
     writing it took are removed as soon as it is written, not when the driver
     next collects its garbage.  ``instead_of`` is a table of an earlier call that
-    nothing reads any more; its files are removed.
+    nothing reads any more; its files are removed.  ``batch_rows`` bounds the rows
+    that travel to a Python worker at once, for tables with whole texts.
     """
     path, conf = work_dir(df.sparkSession, name), df.sparkSession.conf
-    before = conf.get(_TIDY, "false")
-    conf.set(_TIDY, "true")
+    settings = {_TIDY: "true"} | ({_BATCH_ROWS: str(batch_rows)} if batch_rows else {})
+    before = {key: conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            conf.set(key, value)
         df.write.parquet(path)
     finally:
-        conf.set(_TIDY, before)
+        for key, value in before.items():
+            conf.set(key, value)
     kept = df.sparkSession.read.schema(df.schema).parquet(path)
     _paths[kept] = path
     if instead_of is not None:

@@ -41,6 +41,7 @@ COMMON_SAMPLE = 20_000
 COMMON_IN = 3
 PARITY_LONGS = 16
 SETS_AT_ONCE = 512
+TEXTS_AT_ONCE = 1000
 MORE_PIVOTS = 8
 COARSE = [f"coarse{i}" for i in range(4)]
 
@@ -118,7 +119,7 @@ def _full_sets(texts: DataFrame, signed: DataFrame, nodes: DataFrame, size: int)
             yield pa.RecordBatch.from_arrays([pa.array(node), list_array(hashes.view(np.int64), at)], ["node", "shingles"])
 
     ids = keep(signed.join(nodes, "node").groupBy("node").agg(F.min("id").alias("id")).select("id").distinct(), "set-documents")
-    sets = keep(texts.join(small(ids), "id", "left_semi").mapInArrow(emit, "node long, shingles array<long>"), "sets")
+    sets = keep(texts.join(small(ids), "id", "left_semi").mapInArrow(emit, "node long, shingles array<long>"), "sets", batch_rows=TEXTS_AT_ONCE)
     if sets.count() > sets.select("node").distinct().count():  # rows that repeat an id
         sets = keep(sets.dropDuplicates(["node"]), "sets")
     return sets
@@ -198,7 +199,7 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     repeat an id are compared each with its own text.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    signed = keep(_signatures(texts, words, percent, _common_shingles(texts, words)), "signatures")
+    signed = keep(_signatures(texts, words, percent, _common_shingles(texts, words)), "signatures", batch_rows=TEXTS_AT_ONCE)
     sets = signed.where("n > 0 and id is not null")
     rows = sets.groupBy("node").agg(F.first("n").alias("n"), F.first("first").alias("first")) \
         .select("node", "n", F.explode("first").alias("region"))
