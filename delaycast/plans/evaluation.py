@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
-from ..operators import calibration, kpis, prescribe
+from ..operators import calibration, effects, kpis, prescribe
 from ..operators import metrics as ops
 from ..sources import tables
 from .ledger import LedgerView, accepted_outcomes, executed_decisions
@@ -114,3 +114,10 @@ def live_forecast_accuracy(spark: SparkSession, tables_dir: str, settings: Setti
     return live.join(auc, "model_version", "left").join(holdout, "model_version", "left").select(
         "model_version", "evaluated", "live_mae", "live_bias", "live_roc_auc", "holdout_mae", "holdout_roc_auc",
         change.alias("mae_change_pct"))
+
+
+def action_effects(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """What each mitigation action really changed, against alike shipments left alone."""
+    ledger = LedgerView(spark, tables_dir, settings)
+    chosen = executed_decisions(ledger).select("decision_id", "selected_option", "predicted_delay_probability")
+    return effects.action_effects(ledger.read("model_feedback").join(chosen, "decision_id"), settings)

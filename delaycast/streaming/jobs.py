@@ -5,6 +5,8 @@
   a feedback row against the (static) executed decisions.
 * ``stream_retraining_monitor``: the all-time feedback error summary and the
   retraining trigger, kept current while outcome reports arrive.
+* ``delay_shift_alarms``: outcome reports arrive, a vendor whose shipments
+  start to run later than forecast raises an alarm.
 
 Replayed messages are dropped by streaming de-duplication on their id (state
 kept in the checkpoint; use the RocksDB state store at scale).  Results are
@@ -16,6 +18,8 @@ micro-batch boundaries fall.  The job functions run each stream with an
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +28,8 @@ from pyspark.sql import types as T
 from ..config import DEFAULT, Settings
 from ..functions.business import shipment_cost
 from ..functions.rules import first_failure
-from ..operators import kpis
+from ..functions.text import normalize_category
+from ..operators import alarms, kpis
 from ..operators import ledger as ledger_ops
 from ..operators import prescribe as rank
 from ..plans import ledger as ledger_jobs
@@ -101,9 +106,13 @@ def stream_prescribe(spark: SparkSession, tables_dir: str, out_dir: str | None =
 # --- feedback ------------------------------------------------------------------
 
 def feedback_from_outcomes(outcomes: DataFrame, executed: DataFrame,
-                           settings: Settings = DEFAULT) -> DataFrame:
-    """One feedback row per distinct accepted outcome (stream or batch)."""
-    decisions = executed.select("decision_id", "predicted_cost", "predicted_delay_days")
+                           settings: Settings = DEFAULT, extra: Sequence[str] = ()) -> DataFrame:
+    """One feedback row per distinct accepted outcome (stream or batch).
+
+    ``extra`` names further columns of either side to keep.
+    """
+    decisions = executed.select("decision_id", "predicted_cost", "predicted_delay_days",
+                                *[c for c in extra if c in executed.columns])
     valid = (outcomes.dropDuplicates(["outcome_id"])
              .filter(first_failure(ledger_ops.outcome_field_rules()).isNull())
              .join(decisions, "decision_id", "inner"))
@@ -112,7 +121,7 @@ def feedback_from_outcomes(outcomes: DataFrame, executed: DataFrame,
         (F.col("actual_cost") - F.col("predicted_cost")).alias("cost_error"),
         "predicted_delay_days", "actual_delay_days",
         (F.col("actual_delay_days") - F.col("predicted_delay_days")).alias("delay_error"),
-        ledger_ops.outcome_success(settings.outcomes).alias("success"), "evaluated_at")
+        ledger_ops.outcome_success(settings.outcomes).alias("success"), "evaluated_at", *extra)
 
 
 def executed_snapshot(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -196,3 +205,98 @@ def stream_retraining_monitor(spark: SparkSession, tables_dir: str, out_dir: str
                           executed_snapshot(spark, tables_dir, settings),
                           tables.model_versions(spark, tables_dir),
                           out_dir or work_dir(spark, "stream_retraining_monitor"), settings)
+
+
+# --- alarms --------------------------------------------------------------------
+
+ALARM_ROWS = "feedback_id long, vendor string, received_at timestamp, delay_error double"
+VENDOR_SCORES = f"alarm boolean, {alarms.STATE}, since long"
+
+
+def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What all micro-batches wrote under ``path``; nothing before the first one."""
+    schema = f"{schema}, batch long"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:  # no micro-batch has run yet
+        return spark.createDataFrame([], schema)
+
+
+def _latest_states(scores: DataFrame) -> DataFrame:
+    """Every vendor's state after the newest batch of ``scores``."""
+    newest = scores.agg(F.max("batch")).first()[0]
+    return scores.where(F.col("batch") == F.lit(newest)).where("not alarm")
+
+
+def update_scores(spark: SparkSession, out_dir: str, batch_id: int, settings: Settings = DEFAULT) -> None:
+    """Carry the vendors' scores over the feedback that batch ``batch_id`` stored.
+
+    Reports count in the order in which they were received.  A vendor that gets
+    a report older than its state is scored again from its first report, and
+    its alarms of earlier batches no longer hold (``since`` names the first
+    batch whose alarms do).
+    """
+    rows = _batches(spark, f"{out_dir}/rows", ALARM_ROWS)
+    new = rows.where(F.col("batch") == batch_id)
+    states = _latest_states(_batches(spark, f"{out_dir}/scores", VENDOR_SCORES).where(F.col("batch") < batch_id))
+    place = F.struct(F.unix_micros("received_at").alias("at"), "feedback_id")
+    touched = new.groupBy("vendor").agg(F.min(place).alias("first")) \
+        .join(states.drop("alarm", "batch"), "vendor", "left") \
+        .withColumn("late", F.coalesce(F.col("first") < F.struct("at", "feedback_id"), F.lit(False))).checkpoint()
+    late = touched.where("late").select("vendor")
+    if not late.isEmpty():
+        new = new.union(rows.where(F.col("batch") < batch_id).join(late, "vendor", "left_semi").select(*new.columns))
+    known = touched.where("not late and at is not null")
+    scored = alarms.score_vendors(new, known, settings.retraining)
+    since = known.select("vendor", "since")
+    scored = scored.join(since, "vendor", "left").withColumn("since", F.coalesce("since", F.lit(batch_id).cast("long")))
+    untouched = states.join(touched, "vendor", "left_anti")
+    columns = ["alarm", *alarms.STATE_COLUMNS, "since"]
+    scored.select(*columns).union(untouched.select(*columns)).write.mode("overwrite").parquet(f"{out_dir}/scores/batch={batch_id}")
+
+
+def alarm_stream(spark: SparkSession, outcome_path: str, executed: DataFrame, out_dir: str,
+                 settings: Settings = DEFAULT, files_per_trigger: int = 1) -> DataFrame:
+    """Run the alarm stream to the end of its input; return all alarms that hold.
+
+    ``executed`` has the vendor of each decision.  Every batch writes its
+    feedback and then all vendors' scores to folders of its own.  A batch that
+    is run again after a stop replaces them, so no alarm is lost or repeated.
+    """
+    outcomes = stream_source(spark, outcome_path, OUTCOME_REPORTS, files_per_trigger)
+    feedback = feedback_from_outcomes(outcomes, executed, settings, ("vendor", "received_at")) \
+        .select("feedback_id", "vendor", "received_at", "delay_error")
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/rows/batch={batch_id}")
+        update_scores(spark, out_dir, batch_id, settings)
+
+    run_to_end(feedback.writeStream.foreachBatch(record)
+               .option("checkpointLocation", f"{out_dir}/_checkpoints/alarms")
+               .trigger(availableNow=True).start())
+    return raised_alarms(spark, out_dir)
+
+
+def raised_alarms(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The alarms that hold after the newest batch, each with the run of reports behind it."""
+    scores = _batches(spark, f"{out_dir}/scores", VENDOR_SCORES)
+    valid = _latest_states(scores).select("vendor", F.col("since").alias("valid_from"))
+    return scores.where("alarm").join(valid, "vendor").where("batch >= valid_from").select(
+        "feedback_id", "vendor", F.timestamp_micros("started").alias("started_at"), F.timestamp_micros("at").alias("alarm_at"),
+        "reports", (F.col("error") / F.col("reports")).alias("mean_delay_error"))
+
+
+def executed_with_vendor(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Executed decisions with the vendor of their registered shipment, materialised once."""
+    ledger = ledger_jobs.LedgerView(spark, tables_dir, settings)
+    vendors = ledger.read("shipments").select("shipment_id", normalize_category("vendor").alias("vendor"))
+    return ledger_jobs.executed_decisions(ledger).join(vendors, "shipment_id") \
+        .select("decision_id", "predicted_cost", "predicted_delay_days", "vendor").checkpoint()
+
+
+def delay_shift_alarms(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       settings: Settings = DEFAULT) -> DataFrame:
+    """Alarms of vendors that start to run later than forecast, while outcome reports stream in."""
+    return alarm_stream(spark, table_stream_path(tables_dir, "outcome_reports"),
+                        executed_with_vendor(spark, tables_dir, settings),
+                        out_dir or work_dir(spark, "delay_shift_alarms"), settings)
