@@ -255,7 +255,8 @@ def _join_regions(texts: DataFrame, signed: DataFrame, members: DataFrame, words
         if pivots == 1:
             rest = rest.join(_inner_members(active, heads, measured, percent), ["region", "node"], "left_anti")
         found = measured.where("linked").select("node", F.col("pivot").alias("root"))
-        links = keep(connected_components(links.union(found)), "links")
+        if not found.isEmpty():
+            links = connected_components(links.union(found))
         rest = rest.drop("root").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
         active = keep(_open_regions(rest.select("region", "node", "n", "root", *COARSE)), "regions", instead_of=active)
         pivots *= MORE_PIVOTS
