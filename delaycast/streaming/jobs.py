@@ -42,13 +42,18 @@ from ..sources.tables import table_path
 FEEDBACK_COLUMNS = ("feedback_id", "decision_id", "predicted_cost", "actual_cost", "cost_error",
                     "predicted_delay_days", "actual_delay_days", "delay_error", "success",
                     "evaluated_at")
+BATCH_BYTES = 1 << 30  # of input files; each batch has a fixed cost, whatever it holds
 
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType,
-                  files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over ``path`` (a folder or glob) with a fixed schema."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(path))
+                  files_per_trigger: int | None = 1) -> DataFrame:
+    """A file stream over ``path`` (a folder or glob) with a fixed schema.
+
+    Without ``files_per_trigger`` a micro-batch takes files up to
+    ``BATCH_BYTES``, so a backlog of many small files needs few batches.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
 
 
 def table_stream_path(tables_dir: str, name: str) -> str:
@@ -75,7 +80,7 @@ def ranked_forecasts(forecasts: DataFrame, requests: DataFrame, settings: Settin
 
 
 def prescribe_stream(spark: SparkSession, forecast_path: str, requests: DataFrame, out_dir: str,
-                     settings: Settings = DEFAULT, files_per_trigger: int = 1) -> DataFrame:
+                     settings: Settings = DEFAULT, files_per_trigger: int | None = 1) -> DataFrame:
     """Run the prescription stream to the end of its input; return the ranked rows."""
     checked = ranked_forecasts(stream_source(spark, forecast_path, FORECAST_LOG, files_per_trigger),
                                requests, settings)
@@ -130,7 +135,7 @@ def executed_snapshot(spark: SparkSession, tables_dir: str, settings: Settings =
 
 
 def feedback_stream(spark: SparkSession, outcome_path: str, executed: DataFrame, out_dir: str,
-                    settings: Settings = DEFAULT, files_per_trigger: int = 1) -> DataFrame:
+                    settings: Settings = DEFAULT, files_per_trigger: int | None = 1) -> DataFrame:
     """Run the feedback stream to the end of its input; return the feedback rows."""
     outcomes = stream_source(spark, outcome_path, OUTCOME_REPORTS, files_per_trigger)
     feedback = feedback_from_outcomes(outcomes, executed, settings)
@@ -153,7 +158,7 @@ def stream_feedback(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def monitor_stream(spark: SparkSession, outcome_path: str, executed: DataFrame,
                    versions: DataFrame, out_dir: str, settings: Settings = DEFAULT,
-                   files_per_trigger: int = 1) -> DataFrame:
+                   files_per_trigger: int | None = 1) -> DataFrame:
     """Keep running totals of absolute forecast errors; return the final status row.
 
     The totals are a global streaming aggregation (complete mode, one row of
@@ -256,7 +261,7 @@ def update_scores(spark: SparkSession, out_dir: str, batch_id: int, settings: Se
 
 
 def alarm_stream(spark: SparkSession, outcome_path: str, executed: DataFrame, out_dir: str,
-                 settings: Settings = DEFAULT, files_per_trigger: int = 1) -> DataFrame:
+                 settings: Settings = DEFAULT, files_per_trigger: int | None = 1) -> DataFrame:
     """Run the alarm stream to the end of its input; return all alarms that hold.
 
     ``executed`` has the vendor of each decision.  Every batch writes its
@@ -299,4 +304,4 @@ def delay_shift_alarms(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Alarms of vendors that start to run later than forecast, while outcome reports stream in."""
     return alarm_stream(spark, table_stream_path(tables_dir, "outcome_reports"),
                         executed_with_vendor(spark, tables_dir, settings),
-                        out_dir or work_dir(spark, "delay_shift_alarms"), settings)
+                        out_dir or work_dir(spark, "delay_shift_alarms"), settings, files_per_trigger=None)
