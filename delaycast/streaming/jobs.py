@@ -105,7 +105,7 @@ def stream_prescribe(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Rank actions for forecasts streaming in from the forecast log."""
     requests = tables.shipment_requests(spark, tables_dir)
     return prescribe_stream(spark, table_stream_path(tables_dir, "forecast_log"), requests,
-                            out_dir or work_dir(spark, "stream_prescribe"), settings)
+                            out_dir or work_dir(spark, "stream_prescribe"), settings, files_per_trigger=None)
 
 
 # --- feedback ------------------------------------------------------------------
