@@ -209,7 +209,7 @@ def stream_retraining_monitor(spark: SparkSession, tables_dir: str, out_dir: str
     return monitor_stream(spark, table_stream_path(tables_dir, "outcome_reports"),
                           executed_snapshot(spark, tables_dir, settings),
                           tables.model_versions(spark, tables_dir),
-                          out_dir or work_dir(spark, "stream_retraining_monitor"), settings)
+                          out_dir or work_dir(spark, "stream_retraining_monitor"), settings, files_per_trigger=None)
 
 
 # --- alarms --------------------------------------------------------------------
