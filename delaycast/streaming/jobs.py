@@ -151,7 +151,7 @@ def stream_feedback(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Feedback rows for outcome reports streaming in."""
     return feedback_stream(spark, table_stream_path(tables_dir, "outcome_reports"),
                            executed_snapshot(spark, tables_dir, settings),
-                           out_dir or work_dir(spark, "stream_feedback"), settings)
+                           out_dir or work_dir(spark, "stream_feedback"), settings, files_per_trigger=None)
 
 
 # --- retraining monitor --------------------------------------------------------

@@ -80,3 +80,12 @@ def test_monitor_restart_continues_the_same_totals(spark, sf001, scratch):
     second = jobs.monitor_stream(spark, inbox + "/*", executed, versions, out).first()
     batch = jobs.feedback_from_outcomes(outcomes, executed).count()
     assert 0 < first.feedback_records < second.feedback_records == batch
+
+
+def test_a_backlog_of_small_files_takes_one_batch(spark, sf0001, scratch):
+    for name, files in (("outcome_reports", 6), ("shipment_requests", 1), ("decision_requests", 1)):
+        tables.read_table(spark, sf0001, name).repartition(files).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    out = os.path.join(scratch, "out")
+    streamed = jobs.stream_feedback(spark, scratch, out)
+    assert streamed.count() == jobs.stream_feedback(spark, sf0001).count() > 0
+    assert [name for name in os.listdir(f"{out}/_checkpoints/feedback/commits") if name.isdigit()] == ["0"]
