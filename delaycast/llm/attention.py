@@ -9,6 +9,7 @@ overlapping windows: each forecasts ``STRIDE`` tokens and also reads up to
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,7 +18,6 @@ WINDOW = 48
 STRIDE = 32
 WIDTH = 16
 BATCH = 64
-_TRAINING_BATCH = 16
 _HIDDEN = np.float32(-1e9)
 
 
@@ -94,20 +94,20 @@ def forecast(model: AttentionModel, classes: np.ndarray, offsets: np.ndarray) ->
 def _gradients(model: AttentionModel, read: np.ndarray, target: np.ndarray) -> tuple[dict[str, np.ndarray], float]:
     w, late = model.weights, slice(WINDOW - STRIDE, None)
     x, q, k, v, a = _attend(w, read)
-    mixed = a @ v
-    now = w["token"][read[:, late]]
-    logits = mixed.reshape(-1, WIDTH) @ w["out"] + now.reshape(-1, WIDTH) @ w["now"]
-    logits += model.follow[read[:, late].reshape(-1)]
-    p = np.exp(logits)
-    p /= p.sum(1, keepdims=True)
-    real = target.reshape(-1) >= 0
-    hit = np.flatnonzero(real), target.reshape(-1)[real]
-    loss = -float(np.log(p[hit]).sum())
-    p[hit] -= 1
-    p *= real[:, None] / np.float32(max(1, real.sum()))
     flat = lambda array: array.reshape(-1, WIDTH)
-    g = {"out": flat(mixed).T @ p, "now": flat(now).T @ p}
-    d_mixed = (p @ w["out"].T).reshape(mixed.shape)
+    known = np.hstack([flat(a @ v), w["token"][read[:, late].reshape(-1)]])  # what the logits come from
+    weights = np.vstack([w["out"], w["now"]])
+    p = known @ weights
+    p += model.follow[read[:, late].reshape(-1)]
+    np.exp(p, out=p)
+    real, total = target.reshape(-1) >= 0, p.sum(1)
+    hit = np.flatnonzero(real), target.reshape(-1)[real]
+    loss = -float(np.log(p[hit] / total[real]).sum())
+    share = np.float32(1 / max(1, real.sum()))
+    p *= (real * share / total)[:, None]
+    p[hit] -= share
+    g = dict(zip(("out", "now"), np.split(known.T @ p, 2)))
+    d_mixed, d_now = (part.reshape(q.shape) for part in np.hsplit(p @ weights.T, 2))
     d_a = d_mixed @ v.transpose(0, 2, 1)
     d_v = a.transpose(0, 2, 1) @ d_mixed
     d_a = a * (d_a - (a * d_a).sum(2, keepdims=True)) * np.float32(WIDTH ** -0.5)
@@ -117,22 +117,28 @@ def _gradients(model: AttentionModel, read: np.ndarray, target: np.ndarray) -> t
     d_x[:, late] += d_q @ w["query"].T
     d_x[read < 0] = 0
     g["place"] = d_x.sum(0)
-    d_x[:, late] += (p @ w["now"].T).reshape(mixed.shape)
+    d_x[:, late] += d_now
     g["token"] = np.stack([np.bincount(read.reshape(-1) % len(w["token"]), d_x[..., i].reshape(-1), len(w["token"]))
                            for i in range(WIDTH)], 1).astype(np.float32)
     return g, loss
 
 
-def train(model: AttentionModel, read: np.ndarray, target: np.ndarray, rate: float) -> float:
-    """One pass of Adam over the windows, in place; returns the mean loss of a token."""
+def train(model: AttentionModel, parts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
+    """One pass of Adam over the windows of all parts, in place; returns their number.
+
+    Each part holds what its windows read and forecast; only one is in memory at a time.
+    """
     first = {name: np.zeros_like(value) for name, value in model.weights.items()}
     second = {name: np.zeros_like(value) for name, value in model.weights.items()}
-    total = 0.0
-    for step, i in enumerate(range(0, len(read), _TRAINING_BATCH), 1):
-        g, loss = _gradients(model, read[i:i + _TRAINING_BATCH], target[i:i + _TRAINING_BATCH])
-        total += loss
-        for name, value in model.weights.items():
-            first[name] += 0.1 * (g[name] - first[name])
-            second[name] += 0.01 * (g[name] ** 2 - second[name])
-            value -= np.float32(rate) * (first[name] / (1 - 0.9 ** step)) / (np.sqrt(second[name] / (1 - 0.99 ** step)) + 1e-8)
-    return total / max(1, int((target >= 0).sum()))
+    step = count = 0
+    for read, target in parts:
+        count += len(read)
+        for i in range(0, len(read), BATCH):
+            step += 1
+            gradients, _ = _gradients(model, read[i:i + BATCH], target[i:i + BATCH])
+            for name, value in model.weights.items():
+                g = gradients[name]
+                first[name] += 0.1 * (g - first[name])
+                second[name] += 0.01 * (g ** 2 - second[name])
+                value -= np.float32(rate) * (first[name] / (1 - 0.9 ** step)) / (np.sqrt(second[name] / (1 - 0.99 ** step)) + 1e-8)
+    return count

@@ -7,9 +7,9 @@ seen has the share of a single occurrence among them.
 
 What is learnt comes from all training texts.  Words are counted by Spark.  The
 counts also give the subwords' frequencies, their classes and the classes' order
-inside words.  The attention weights are fitted in every task to one stretch of
-words in ``TRAINING_SHARE`` and averaged, so that the fitted text grows with the
-corpus.
+inside words.  The attention weights are fitted to every word of the texts, a
+part of them in each of a few rounds: all tasks fit their own rows, and the
+weights are averaged.
 
 Only the most frequent words, ``FREQUENT`` at most, are sent to every task.
 Occurrences of the others are joined with the table of counts; as each of them
@@ -35,6 +35,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shuffle_partitions
 from .attention import AttentionModel, forecast, train, windows
 from .corpus import keep, sum_cells
 from .tokens import WORD_PATTERN
@@ -44,10 +45,10 @@ END = b"\n"  # ends every text; no word holds it
 CLASSES = 192
 RARE_CLASSES = 16
 FREQUENT = 1 << 17
-TRAINING_SHARE = 32
 ROUNDS = 3
 LEARNING_RATES = (0.01, 0.006, 0.003)
 STRETCH = 64  # words
+WORDS_A_TASK = 250_000  # at least, so that a task's weights settle before they are averaged
 LONGEST_PIECE = 256  # bytes of a word that are encoded at once
 PART_BYTES = 1 << 20
 CACHE_ENTRIES = 300_000
@@ -193,18 +194,25 @@ def _following(counts: DataFrame, classes: np.ndarray) -> np.ndarray:
 
 
 def _stretches(texts: DataFrame, ranks: dict[bytes, int], classes: np.ndarray) -> DataFrame:
-    """Token classes of one stretch of words in ``TRAINING_SHARE``, and the round that fits it."""
+    """Token classes of all texts in stretches of words, and the round that fits each."""
     def take(batches):
-        subwords = Subwords(ranks)
+        subwords, found = Subwords(ranks), {}
         for batch in batches:
-            rounds, found = [], []
+            rounds, stretches = [], []
             for text in _texts(batch):
                 turn = crc32(text)
                 for words in _parts(text):
-                    for at in range(turn % TRAINING_SHARE * STRETCH, len(words), TRAINING_SHARE * STRETCH):
-                        rounds.append((turn // TRAINING_SHARE + at) % ROUNDS)
-                        found.append(classes[[i for word in words[at:at + STRETCH] for i in subwords.encode(word)]])
-            yield pa.RecordBatch.from_arrays([pa.array(rounds, pa.int32()), pa.array(found, pa.list_(pa.int16()))], ["round", "classes"])
+                    for number, at in enumerate(range(0, len(words), STRETCH)):
+                        rounds.append((turn + number) % ROUNDS)
+                        stretch = []
+                        for word in words[at:at + STRETCH]:
+                            if word not in found:
+                                found[word] = classes[subwords.encode(word)].tolist()
+                            stretch += found[word]
+                        stretches.append(stretch)
+                if len(found) > CACHE_ENTRIES:
+                    found.clear()
+            yield pa.RecordBatch.from_arrays([pa.array(rounds, pa.int32()), pa.array(stretches, pa.list_(pa.int16()))], ["round", "classes"])
 
     return texts.mapInArrow(take, "round int, classes array<short>")
 
@@ -214,18 +222,20 @@ def _fit(model: AttentionModel, stretches: DataFrame) -> AttentionModel:
     names = list(model.weights)
     for number, rate in enumerate(LEARNING_RATES):
         def fit(batches, model=model, rate=rate):
-            found = [batch.column("classes") for batch in batches if batch.num_rows]
-            if not found:
-                return
-            lists = pa.chunked_array(found).combine_chunks()
-            offsets = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])
-            read, target, _ = windows(lists.flatten().to_numpy().astype(np.int64), offsets, CLASSES)
-            order = np.random.Generator(np.random.PCG64(len(read))).permutation(len(read))
+            def parts():
+                for batch in batches:
+                    lists = batch.column("classes")
+                    offsets = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])
+                    read, target, _ = windows(lists.flatten().to_numpy().astype(np.int64), offsets, CLASSES)
+                    order = np.random.Generator(np.random.PCG64(len(read))).permutation(len(read))
+                    yield read[order], target[order]
+
             own = AttentionModel(model.follow, {name: value.copy() for name, value in model.weights.items()})
-            train(own, read[order], target[order], rate)
-            flat = np.concatenate([own.weights[name].reshape(-1) for name in names]).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * len(read)),
-                                              pa.array(np.full(len(flat), len(read)))], ["place", "weight", "windows"])
+            count = train(own, parts(), rate)
+            if count:
+                flat = np.concatenate([own.weights[name].reshape(-1) for name in names]).astype(np.float64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * count),
+                                                  pa.array(np.full(len(flat), count))], ["place", "weight", "windows"])
 
         rows = stretches.where(F.col("round") == number).mapInArrow(fit, "place long, weight double, windows long") \
             .groupBy("place").agg((F.sum("weight") / F.sum("windows")).alias("weight")).orderBy("place").collect()
@@ -246,7 +256,8 @@ def fit_text_model(texts: DataFrame, counts: DataFrame, ranks: dict[bytes, int])
     own = lambda ids, lengths: (ids, np.repeat(np.arange(len(lengths)), lengths))
     classes, share = _classes(sum_cells(counts, _word_cells(size, own), size))
     start = AttentionModel(_following(counts, classes))
-    attention = _fit(start, keep(_stretches(texts, ranks, classes), "stretches"))
+    tasks = max(1, min(shuffle_partitions(texts.sparkSession), total[0] // WORDS_A_TASK))
+    attention = _fit(start, keep(_stretches(texts, ranks, classes).repartition(tasks), "stretches"))
     return TextModel(ranks, classes, share, attention, _frequent_words(counts), *total)
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from delaycast.llm import attention
+from delaycast.llm import attention, text_scores
 from delaycast.llm.clustering import Centroids, cluster_vectors
 from delaycast.llm.corpus import keep
 from delaycast.llm.text_scores import count_words, default_ranks, fit_text_model, read_ranks, score_texts
@@ -160,6 +160,15 @@ def test_text_scores(spark):
     assert (model.words, model.distinct) == (sum(known.values()), len(known))
 
 
+def test_every_word_takes_part_in_fitting(spark):
+    texts = spark.createDataFrame([(" ".join(f"w{i}" for i in range(size)),) for size in (0, 1, 64, 700, 5000)], "text string")
+    ranks = read_ranks(default_ranks())
+    tokens = count_words(texts, ranks).agg(F.sum(F.col("count") * F.size("ids"))).first()[0]
+    stretches = text_scores._stretches(texts, ranks, np.zeros(max(ranks.values()) + 2, np.int64))
+    assert stretches.agg(F.sum(F.size("classes"))).first()[0] == tokens
+    assert {row["round"] for row in stretches.select("round").distinct().collect()} == set(range(text_scores.ROUNDS))
+
+
 def test_text_scores_of_empty_tables(spark):
     docs, ranks = spark.createDataFrame([(None, "a b"), (1, None)], "doc_id long, text string"), read_ranks(default_ranks())
     none = docs.limit(0).select("text")
