@@ -1,36 +1,32 @@
 """Exact Jaccard similarity join of documents by pivots and triangle windows.
 
-Jaccard distance on shingle sets is a metric.  The join uses that twice:
+The number of shingles that only one of two sets has is a metric, and the
+Jaccard threshold bounds it for each pair.  The join works in three steps:
 
 1. Regions.  Each document enters the regions of its first shingles in one
    global order, as many as a partner within the radius cannot all miss, so any
    two linked documents meet in at least one region.  Shingles that many
-   documents share come last in that order, which keeps regions small.  Regions
-   are then cut into rings of set sizes, one radius wide, and each document is
-   replicated into the next ring, where partners across the boundary meet.
-2. Pivots.  Each region picks a pivot and measures its members against it.
-   Members within the radius join the pivot's component.  By the triangle
-   inequality a linked member can only have further partners outside the
-   component if some outsider is at most one radius further from the pivot;
-   only these boundary members and the outsiders stay.  They are compared with
-   more and more pivots, without that test, until nothing is left.  Pairs that
-   are already in one component are not measured.
-
-A region of near copies thus costs a few measurements for each member, not one
-for each pair.  Equal shingle sets are merged before the join.  Before two sets
-are intersected, parity bits of their shingles bound the distance from below:
-each bit that differs proves one shingle that only one of the sets has.
+   documents share come last in that order, which keeps regions small.
+2. Windows.  Each region picks a pivot and sorts its members by their distance
+   to it.  By the triangle inequality partners lie in a narrow window of that
+   order.  Distances here are those of short parity sketches, which never
+   exceed the true ones, so no partner is lost; a pair whose sketches are too
+   far apart is dropped unread.
+3. Links.  Every document is compared over its whole text with one likely
+   partner, the same for most members of a group, which joins groups of near
+   copies with one comparison for each member.  Only pairs that could still
+   connect two components are compared after that, all of them in the end.
+
+Equal shingle sets are merged before the join.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -39,18 +35,20 @@ from .shingles import byte_map, mix, shingle
 
 COMMON_SAMPLE = 20_000
 COMMON_IN = 3
-PARITY_LONGS = 16
+PARITY_LONGS = 8
 SETS_AT_ONCE = 512
 TEXTS_AT_ONCE = 1000
-MORE_PIVOTS = 8
-COARSE = [f"coarse{i}" for i in range(4)]
+TEXT_BYTES = 1 << 19
+BLOCK_ROWS = 10_000
+PAIRS_AT_ONCE = 500_000
+GROUP_TEXTS = 1000
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple]:
     """Rows, sorted distinct shingles, their offsets and a hash of each set."""
     table = byte_map()
     for batch in batches:
-        for rows, data, offsets in text_slices(batch, "text"):
+        for rows, data, offsets in text_slices(batch, "text", TEXT_BYTES):
             found = shingle(data, offsets, size, table)
             hashes, at = found.hashes, found.offsets
             for start, stop in zip(at[:-1], at[1:]):
@@ -112,75 +110,116 @@ def _signatures(texts: DataFrame, size: int, percent: int, common: np.ndarray) -
     return texts.mapInArrow(sign, f"id {kind}, n long, node long, first array<long>, parity array<long>")
 
 
-def _full_sets(texts: DataFrame, signed: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """The whole shingle sets of the given set hashes, each read from one of its documents."""
-    def emit(batches):
-        for _, hashes, at, node in _sets(batches, size):
-            yield pa.RecordBatch.from_arrays([pa.array(node), list_array(hashes.view(np.int64), at)], ["node", "shingles"])
-
-    ids = keep(signed.join(nodes, "node").groupBy("node").agg(F.min("id").alias("id")).select("id").distinct(), "set-documents")
-    sets = keep(texts.join(small(ids), "id", "left_semi").mapInArrow(emit, "node long, shingles array<long>"), "sets", batch_rows=TEXTS_AT_ONCE)
-    if sets.count() > sets.select("node").distinct().count():  # rows that repeat an id
-        sets = keep(sets.dropDuplicates(["node"]), "sets")
-    return sets
-
-
-def _rings(members: DataFrame, percent: int) -> DataFrame:
-    """Cut regions by set size; linked sets differ by one ring at most."""
-    ring = F.floor(F.log("n") / -math.log(percent / 100 - 1e-9)) if percent < 100 else F.col("n")
-    return members.withColumn("ring", F.explode(F.array(ring, ring + 1))) \
-        .select(F.xxhash64("region", "ring").alias("region"), "node", "n")
-
+def _regions(sets: DataFrame) -> DataFrame:
+    """Regions with two members at least; large ones are cut into blocks, of which each two meet in one region."""
+    rows = sets.select("node", F.explode("first").alias("region")) \
+        .withColumn("members", F.count("*").over(Window.partitionBy("region"))).where("members > 1") \
+        .withColumn("blocks", F.ceil(F.col("members") / BLOCK_ROWS)).withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
+    alone = rows.where("blocks = 1").select("region", "node")
+    cut = rows.where("blocks > 1").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    return alone.union(cut.select(F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")), "node"))
 
-def _may_link(apart: Column, percent: int) -> Column:
-    """Whether a pair with at least ``apart`` unshared shingles can be similar enough."""
-    return (100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("pivot_n"))
 
-
-def _coarse(parity: DataFrame) -> DataFrame:
-    """Parity bits folded to a quarter, small enough to travel with every region row."""
-    fold = lambda i: reduce(Column.bitwiseXOR, [F.col("parity")[at] for at in range(i, PARITY_LONGS, len(COARSE))])
-    return parity.select("node", "n", *[fold(i).alias(name) for i, name in enumerate(COARSE)])
+def _whole_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by region so that none cuts a region."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        regions = batch.column("region").to_numpy()
+        cut = int(np.searchsorted(regions, regions[-1])) if len(regions) else 0
+        if cut or (held and len(regions) and held[-1].column("region")[-1].as_py() != regions[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        if len(regions):
+            held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
 
 
-def _bounds(pairs: DataFrame, parity: DataFrame, percent: int) -> DataFrame:
-    """A lower bound of each pair's number of unshared shingles, and whether it allows a link."""
-    apart = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("pivot_parity")[i])) for i in range(PARITY_LONGS))
-    return pairs.join(parity.toDF("pivot", "pivot_parity"), "pivot").join(parity, "node") \
-        .select("node", "pivot", "n", "pivot_n", apart.cast("long").alias("apart")) \
-        .withColumn("close", _may_link(F.col("apart"), percent))
+def _distance(sketches: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(sketches[one] ^ sketches[other]).sum(axis=1, dtype=np.int64)
 
 
-def _measure(bounds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Whether each pair links, and its Jaccard distance or a lower bound of it."""
-    shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
-    exact = bounds.where("close").join(sets.toDF("pivot", "pivot_shingles"), "pivot").join(sets, "node") \
-        .withColumn("shared", shared) \
-        .select("node", "pivot", F.expr("1 - shared / (n + pivot_n - shared)").alias("distance"),
-                F.expr(f"100 * shared >= {percent} * (n + pivot_n - shared)").alias("linked"))
-    return exact.union(bounds.where("not close").select(
-        "node", "pivot", F.expr("2 * apart / (n + pivot_n + apart)"), F.lit(False)))
+def _window_pairs(regions: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Nodes, smaller nodes and doubt of the pairs that may link and are in different components.
 
+    Doubt is zero for a pair that most likely links and grows with its estimated distance.
+    """
+    node, root, n = (regions.column(name).to_numpy() for name in ("node", "root", "n"))
+    sketches = regions.column("parity").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, PARITY_LONGS)
+    names = regions.column("region").to_numpy()
+    new = np.concatenate([[True], names[1:] != names[:-1]])
+    region = np.cumsum(new) - 1
+    near = _distance(sketches, np.arange(len(node)), np.flatnonzero(new)[region])
+    bits = 64 * PARITY_LONGS
+    place = region * 2 * bits + near
+    order = np.argsort(place, kind="stable")
+    node, root, n, sketches, place, near, region = (x[order] for x in (node, root, n, sketches, place, near, region))
+    reach = np.minimum(near + n * (100 - percent) // percent + 1, 2 * bits - 1)
+    partners = np.searchsorted(place, region * 2 * bits + reach, side="right") - np.arange(len(node)) - 1
+    ends = np.cumsum(partners)
+    first = 0
+    while first < len(node):
+        done = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, done + PAIRS_AT_ONCE, side="right")))
+        count = partners[first:last]
+        one = np.repeat(np.arange(first, last), count)
+        other = one + 1 + np.arange(len(one)) - np.repeat(ends[first:last] - count - done, count)
+        may = (root[one] != root[other]) & (100 * np.minimum(n[one], n[other]) >= percent * np.maximum(n[one], n[other]))
+        one, other = one[may], other[may]
+        apart, most = _distance(sketches, one, other), (100 - percent) * (n[one] + n[other])
+        may = (100 + percent) * apart <= most
+        one, other, apart, most = one[may], other[may], apart[may], most[may]
+        likely = -bits / 2 * np.log(np.maximum(1 - 2 * apart / bits, 1e-9))
+        doubt = np.clip(20 * (100 + percent) * likely / np.maximum(most, 1) - 18, 0, 99).astype(np.int64)
+        yield np.maximum(node[one], node[other]), np.minimum(node[one], node[other]), doubt
+        first = last
+
+
+def _candidates(members: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Pairs to compare: ``every`` one that may link two components, or the most likely one of each node."""
+    def emit(batches):
+        for regions in _whole_regions(batches):
+            for node, pivot, doubt in _window_pairs(regions, percent):
+                if not every:
+                    order = np.lexsort((pivot, doubt, node))
+                    order = order[np.concatenate([[True], np.diff(node[order]) != 0])[:len(order)]]
+                    node, pivot, doubt = node[order], pivot[order], doubt[order]
+                yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(pivot), pa.array(doubt)], ["node", "pivot", "doubt"])
 
-def _open_regions(active: DataFrame) -> DataFrame:
-    """Members of regions that still hold more than one component."""
-    mixed = active.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return active.join(mixed.select("region"), "region", "left_semi")
+    pairs = members.select("region", "node", "root", "n", "parity").repartition("region").sortWithinPartitions("region", "node") \
+        .mapInArrow(emit, "node long, pivot long, doubt long")
+    if every:
+        return pairs.select("node", "pivot").distinct()
+    return pairs.groupBy("node").agg(F.min(F.struct("doubt", "pivot")).alias("best")).select("node", "best.pivot")
 
 
-def _inner_members(active: DataFrame, heads: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
-    """Members of a pivot's ball that are too far from any outsider to link to one.
+def _linked(texts: DataFrame, ids: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose whole shingle sets are similar enough.
 
-    The distance of an outsider that was not measured is at least one minus the
-    ratio of the sizes.
+    Texts travel once for each pair, to a group that starts with the pivot's text.
     """
-    seen = active.join(heads, "region").where("node <> pivot").join(measured, ["node", "pivot"], "left") \
-        .select("region", "node", F.coalesce("linked", F.lit(False)).alias("linked"),
-                F.coalesce("distance", F.expr("1 - least(n, pivot_n) / greatest(n, pivot_n)")).alias("distance"))
-    outside = seen.where("not linked").groupBy("region").agg(F.min("distance").alias("nearest"))
-    radius = 1 - percent / 100 + 1e-9
-    return seen.where("linked").join(outside, "region", "left") \
-        .where(F.col("nearest").isNull() | (F.col("distance") + radius < F.col("nearest"))).select("region", "node")
+    def compare(batches):
+        pivot, pivot_set = None, None
+        for batch in batches:
+            for rows, hashes, at, found in _sets([batch], words):
+                group, node, heads = (rows.column(name).to_pylist() for name in ("pivot", "node", "head"))
+                links = []
+                for row in np.flatnonzero(found == rows.column("node").to_numpy()):  # others only share the id
+                    own = hashes[at[row]:at[row + 1]]
+                    if heads[row]:
+                        pivot, pivot_set = group[row], own
+                    elif group[row] == pivot:
+                        shared = int((pivot_set[np.minimum(np.searchsorted(pivot_set, own), len(pivot_set) - 1)] == own).sum())
+                        if 100 * shared >= percent * (len(own) + len(pivot_set) - shared):
+                            links.append((node[row], pivot))
+                yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["node", "root"])
+
+    sizes = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / GROUP_TEXTS).alias("parts"))
+    dealt = pairs.join(sizes, "pivot").select("pivot", F.expr("pmod(xxhash64(node), parts)").alias("part"), "node")
+    heads = dealt.select("pivot", "part", F.col("pivot").alias("node"), F.lit(True).alias("head")).distinct()
+    wanted = keep(dealt.withColumn("head", F.lit(False)).union(heads).join(ids, "node").select("id", "pivot", "part", "node", "head"), "compared")
+    return texts.join(small(wanted), "id").repartition("pivot", "part").sortWithinPartitions("pivot", "part", F.desc("head")) \
+        .mapInArrow(compare, "node long, root long")
 
 
 def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -200,13 +239,7 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     signed = keep(_signatures(texts, words, percent, _common_shingles(texts, words)), "signatures", batch_rows=TEXTS_AT_ONCE)
-    sets = signed.where("n > 0 and id is not null")
-    rows = sets.groupBy("node").agg(F.first("n").alias("n"), F.first("first").alias("first")) \
-        .select("node", "n", F.explode("first").alias("region"))
-    shared = keep(rows.groupBy("region").count().where("count > 1").select("region"), "shared-shingles")
-    members = rows.join(small(shared), "region", "left_semi")
-    members = keep(_open_regions(_rings(members, percent).withColumn("root", F.col("node"))), "regions")
-    roots = _join_regions(texts, sets, members, words, percent)
+    roots = _components(texts, signed.where("n > 0 and id is not null"), words, percent)
 
     named = signed.select("id", "n", "node").join(roots, "node", "left") \
         .withColumn("root", F.when(F.expr("n > 0 and id is not null"), F.coalesce("root", "node")))
@@ -215,49 +248,23 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
 
 
-def _join_regions(texts: DataFrame, signed: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Component (``root``) of every set (``node``) that links to another one."""
-    links = members.sparkSession.createDataFrame([], "node long, root long")
-    if members.isEmpty():
-        return links
-    sets = None
-    parity = keep(signed.select("node", "n", "parity").join(members.select("node").distinct(), "node", "left_semi")
-                  .dropDuplicates(["node"]), "region-parity")
-    details = _coarse(parity)
-    active, tested, pivots = keep(members.join(details.drop("n"), "node"), "regions", instead_of=members), None, 1
-    heads_before = None
-    far = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"pivot_{name}"))) for name in COARSE)
-    while not active.isEmpty():
-        order = Window.partitionBy("region").orderBy("node")
-        heads = active.select("region", "node").withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots) \
-            .join(details, "node").join(links, "node", "left") \
-            .select("region", F.col("node").alias("pivot"), F.col("n").alias("pivot_n"), F.coalesce("root", "node").alias("pivot_root"),
-                    *[F.col(name).alias(f"pivot_{name}") for name in COARSE])
-        heads = keep(heads, "pivots", instead_of=heads_before)
-        heads_before = heads
-        pairs = active.join(heads, "region").where("node > pivot and root <> pivot_root") \
-            .where(f"100 * least(n, pivot_n) >= {percent} * greatest(n, pivot_n)").where(_may_link(far, percent)) \
-            .select("node", "pivot", "n", "pivot_n").distinct()
+def _components(texts: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
+    """Component (``root``) of every set (``node``) that links to a smaller one."""
+    sets = signed.groupBy("node").agg(F.first("first").alias("first"))
+    details = signed.groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("parity").alias("parity"))
+    regions = keep(_regions(sets), "regions")
+    details = keep(details.join(regions.select("node").distinct(), "node", "left_semi"), "region-sets")
+    links, tested = signed.sparkSession.createDataFrame([], "node long, root long"), None
+    for every in (False, False, True):
+        members = regions.join(details.drop("id"), "node").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        pairs = _candidates(members, percent, every)
         if tested is not None:
             pairs = pairs.join(tested, ["node", "pivot"], "left_anti")
-        bounds = keep(_bounds(pairs, parity.drop("n"), percent), "bounds")
-        nodes = bounds.where("close").select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-        if sets is not None:
-            nodes = nodes.join(sets, "node", "left_anti")
-        if sets is None or not nodes.isEmpty():
-            more = _full_sets(texts, signed, nodes, words)
-            sets = more if sets is None else sets.union(more)
-        measured = keep(_measure(bounds, sets, percent), "distances", instead_of=bounds)
-        seen = measured.select("node", "pivot")
-        tested = seen if tested is None else tested.union(seen)
-
-        rest = active.join(heads, (active.region == heads.region) & (active.node == heads.pivot), "left_anti")
-        if pivots == 1:
-            rest = rest.join(_inner_members(active, heads, measured, percent), ["region", "node"], "left_anti")
-        found = measured.where("linked").select("node", F.col("pivot").alias("root"))
+        pairs = keep(pairs, "pairs")
+        if pairs.isEmpty():
+            continue
+        tested = pairs if tested is None else tested.union(pairs)
+        found = keep(_linked(texts, details.select("node", "id"), pairs, words, percent), "links", batch_rows=TEXTS_AT_ONCE)
         if not found.isEmpty():
             links = connected_components(links.union(found))
-        rest = rest.drop("root").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        active = keep(_open_regions(rest.select("region", "node", "n", "root", *COARSE)), "regions", instead_of=active)
-        pivots *= MORE_PIVOTS
     return links

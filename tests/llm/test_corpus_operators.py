@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from delaycast.llm import jaccard_join
 from delaycast.llm.jaccard_join import jaccard_components
 from delaycast.llm.neighbours import nearest_neighbours, usable_vectors
 from delaycast.llm.quotations import build_conversations
@@ -51,6 +52,33 @@ def test_jaccard_groups_equal_brute_force(spark):
     assert found == brute_force(texts, 4, 85)
 
 
+def test_jaccard_groups_in_blocks_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(jaccard_join, "GROUP_TEXTS", 3)
+    texts = made_up_documents()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_components(docs, words=4, percent=85).collect()}
+    assert found == brute_force(texts, 4, 85)
+
+
+def test_jaccard_join_writes_each_region_row_once(spark, monkeypatch):
+    rng, written = random.Random(3), []
+    base = [f"w{at}" for at in range(120)]
+    texts = [" ".join(word if rng.random() > 0.02 else f"x{rng.randrange(10**6)}" for word in base) for _ in range(200)]
+    keep = jaccard_join.keep
+
+    def counted(df, *args, **kwargs):
+        kept = keep(df, *args, **kwargs)
+        written.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(jaccard_join, "keep", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_components(docs, words=4, percent=85).collect()}
+    assert found == brute_force(texts, 4, 85)
+    assert sum(written) < 30 * len(texts)  # a text of this length is in 19 regions at most
+
+
 def test_jaccard_rows_without_id_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (5, "A b c d e f")], "doc_id long, text string")
     assert sorted(((r.doc_id, r.component_id) for r in jaccard_components(docs).collect()), key=str) == [(3, 3), (3, 3), (5, 3), (None, None)]
