@@ -11,7 +11,8 @@ Jaccard threshold bounds it for each pair.  The join works in three steps:
    to it.  By the triangle inequality partners lie in a narrow window of that
    order.  Distances here are those of short parity sketches, which never
    exceed the true ones, so no partner is lost; a pair whose sketches are too
-   far apart is dropped unread.
+   far apart is dropped unread.  Pairs that pass are tested again with longer
+   sketches, which grow with the sets.
 3. Links.  Every document is compared over its whole text with one likely
    partner, the same for most members of a group, which joins groups of near
    copies with one comparison for each member.  Only pairs that could still
@@ -87,6 +88,14 @@ def _parity(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.concatenate(packed).view(np.int64)
 
 
+def _long_parity(hashes: np.ndarray) -> bytes:
+    """Parity bits of one set, twice as many as it has shingles at least, so that they tell large sets apart too."""
+    bits = 64 * PARITY_LONGS
+    while bits < 2 * len(hashes):
+        bits *= 2
+    return np.packbits((np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
 def _signatures(texts: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
     """Set size, set hash and first shingles of every document."""
     common = np.sort(common)
@@ -103,21 +112,21 @@ def _signatures(texts: DataFrame, size: int, percent: int, common: np.ndarray) -
             ends = np.concatenate([[0], np.cumsum(first)])
             yield pa.RecordBatch.from_arrays(
                 [rows.column("id"), pa.array(count), pa.array(node), list_array(hashes[order][taken].view(np.int64), ends),
-                 list_array(_parity(hashes, at), np.arange(len(count) + 1) * PARITY_LONGS)],
-                ["id", "n", "node", "first", "parity"])
+                 list_array(_parity(hashes, at), np.arange(len(count) + 1) * PARITY_LONGS),
+                 pa.array([_long_parity(hashes[start:stop]) for start, stop in zip(at[:-1], at[1:])], pa.binary())],
+                ["id", "n", "node", "first", "parity", "long_parity"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(sign, f"id {kind}, n long, node long, first array<long>, parity array<long>")
+    return texts.mapInArrow(sign, f"id {kind}, n long, node long, first array<long>, parity array<long>, long_parity binary")
 
 
 def _regions(sets: DataFrame) -> DataFrame:
     """Regions with two members at least; large ones are cut into blocks, of which each two meet in one region."""
     rows = sets.select("node", F.explode("first").alias("region")) \
         .withColumn("members", F.count("*").over(Window.partitionBy("region"))).where("members > 1") \
-        .withColumn("blocks", F.ceil(F.col("members") / BLOCK_ROWS)).withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
-    alone = rows.where("blocks = 1").select("region", "node")
-    cut = rows.where("blocks > 1").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    return alone.union(cut.select(F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")), "node"))
+        .withColumn("blocks", F.ceil(F.col("members") / BLOCK_ROWS)).withColumn("block", F.expr("pmod(xxhash64(node), blocks)")) \
+        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    return rows.select(F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")).alias("region"), "node")
 
 
 def _whole_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -193,6 +202,23 @@ def _candidates(members: DataFrame, percent: int, every: bool) -> DataFrame:
     return pairs.groupBy("node").agg(F.min(F.struct("doubt", "pivot")).alias("best")).select("node", "best.pivot")
 
 
+def _worth_reading(pairs: DataFrame, details: DataFrame, percent: int) -> DataFrame:
+    """The pairs that the long parity bits of both sets allow to link."""
+    def check(batches):
+        for batch in batches:
+            may = []
+            for n, one, other in zip(batch.column("sizes").to_pylist(), batch.column("long_parity"), batch.column("pivot_parity")):
+                short, long = sorted((np.frombuffer(bits.as_buffer(), np.uint8) for bits in (one, other)), key=len)
+                folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
+                may.append((100 + percent) * int(np.bitwise_count(folded ^ short).sum(dtype=np.int64)) <= (100 - percent) * n)
+            yield batch.select(["node", "pivot"]).filter(pa.array(may, pa.bool_()))
+
+    own = details.select("node", "n", "long_parity")
+    return pairs.join(own.toDF("pivot", "pivot_n", "pivot_parity"), "pivot").join(own, "node") \
+        .select("node", "pivot", F.expr("n + pivot_n").alias("sizes"), "long_parity", "pivot_parity") \
+        .mapInArrow(check, "node long, pivot long")
+
+
 def _linked(texts: DataFrame, ids: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough.
 
@@ -251,12 +277,13 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
 def _components(texts: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
     """Component (``root``) of every set (``node``) that links to a smaller one."""
     sets = signed.groupBy("node").agg(F.first("first").alias("first"))
-    details = signed.groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("parity").alias("parity"))
+    details = signed.groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("parity").alias("parity"),
+                                         F.first("long_parity").alias("long_parity"))
     regions = keep(_regions(sets), "regions")
     details = keep(details.join(regions.select("node").distinct(), "node", "left_semi"), "region-sets")
     links, tested = signed.sparkSession.createDataFrame([], "node long, root long"), None
     for every in (False, False, True):
-        members = regions.join(details.drop("id"), "node").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        members = regions.join(details.select("node", "n", "parity"), "node").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
         pairs = _candidates(members, percent, every)
         if tested is not None:
             pairs = pairs.join(tested, ["node", "pivot"], "left_anti")
@@ -264,7 +291,8 @@ def _components(texts: DataFrame, signed: DataFrame, words: int, percent: int) -
         if pairs.isEmpty():
             continue
         tested = pairs if tested is None else tested.union(pairs)
-        found = keep(_linked(texts, details.select("node", "id"), pairs, words, percent), "links", batch_rows=TEXTS_AT_ONCE)
+        likely = keep(_worth_reading(pairs, details, percent), "likely-pairs", batch_rows=TEXTS_AT_ONCE)
+        found = keep(_linked(texts, details.select("node", "id"), likely, words, percent), "links", batch_rows=TEXTS_AT_ONCE)
         if not found.isEmpty():
             links = connected_components(links.union(found))
     return links

@@ -79,6 +79,15 @@ def test_jaccard_join_writes_each_region_row_once(spark, monkeypatch):
     assert sum(written) < 30 * len(texts)  # a text of this length is in 19 regions at most
 
 
+def test_long_texts_of_different_sketch_lengths_link(spark):
+    words = [f"w{at}" for at in range(1100)]
+    texts = [" ".join(words[:size]) for size in (1100, 1020, 600, 540, 265, 250)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_components(docs, words=4, percent=85).collect()}
+    assert found == brute_force(texts, 4, 85)
+    assert [found[at][1] for at in range(6)] == [0, 0, 2, 2, 4, 4]
+
+
 def test_jaccard_rows_without_id_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (5, "A b c d e f")], "doc_id long, text string")
     assert sorted(((r.doc_id, r.component_id) for r in jaccard_components(docs).collect()), key=str) == [(3, 3), (3, 3), (5, 3), (None, None)]
