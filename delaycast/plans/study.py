@@ -70,7 +70,7 @@ def _score_trials(inner: DataFrame, validation: DataFrame, classifiers: tuple[Tr
     jobs += [(ops.regressor(trial), 1.0) for trial in regressors]
     names = [f"classifier_trial_{i + 1}" for i in range(len(classifiers))] + [f"regressor_trial_{i + 1}" for i in range(len(regressors))]
     rows = ops.encoded_rows(encoder, validation, ["source_id"])
-    for name, model in zip(names, ops.fit_side_by_side(ops.encoded_rows(encoder, inner), jobs)):
+    for name, model in zip(names, ops.fit_side_by_side(ops.binned_rows(encoder, inner), jobs)):
         _scored(ops.score(PipelineModel([model]), rows, list(KEPT)), name, "validation").write.mode("append").parquet(path)
     return inner.sparkSession.read.parquet(path)
 
