@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from delaycast.config import CATEGORICAL_FEATURES, MEASURES
 from delaycast.functions.dates import parse_history_instant
-from delaycast.functions.text import clean_header_name
+from delaycast.functions.text import clean_header_name, text_to_number
 from delaycast.operators import prepare as ops
 from delaycast.schemas import RAW_HISTORY
 from delaycast.sources.history import MissingColumnsError, require_columns
@@ -114,3 +114,8 @@ def test_a_clock_has_no_second_60(spark):
     rows = spark.createDataFrame([("2024-01-01 10:00:60",), ("2024-01-01 10:00:59",)], "text string")
     parsed = [r[0] for r in rows.select(F.unix_micros(parse_history_instant("text"))).collect()]
     assert parsed[0] is None and parsed[1] is not None
+
+
+def test_each_text_is_trimmed_once_for_its_value():
+    for value in (parse_history_instant("text"), text_to_number("text")):
+        assert str(value).count("trim(") == 1
