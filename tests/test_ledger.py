@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from delaycast.operators import kpis
+from delaycast.operators import ledger as ops
 from delaycast.plans import ledger
 from delaycast.schemas import DECISION_REQUESTS, MODEL_VERSIONS, OUTCOME_REPORTS, SHIPMENT_REQUESTS
 from delaycast.sources.ledger_store import LedgerStore
@@ -201,3 +202,16 @@ def test_reports_write_no_ledger(spark, tmp_path, monkeypatch):
     assert ledger.success_rate(spark, str(tmp_path)).first().success_rate == 1.0
     assert ledger.ledger_averages(spark, str(tmp_path)).count() == 1
     assert ledger.decision_history(spark, str(tmp_path)).first().decision_id == 10
+
+
+def test_ledger_joins_send_no_keys_through_the_driver(spark, capsys):
+    # The limits tell Spark that the tables are small enough for a broadcast.
+    shipments = spark.createDataFrame([shipment(1, "S1")], SHIPMENT_REQUESTS).limit(1)
+    decisions = spark.createDataFrame([decision(1, "S1")], DECISION_REQUESTS).limit(1)
+    outcomes = spark.createDataFrame([outcome(1, 1, 100.0, 2.0)], OUTCOME_REPORTS).limit(1)
+    registered = ops.register_shipments(shipments)
+    recorded = ops.record_decisions(decisions, registered.filter("accepted"))
+    checked = ops.record_outcomes(outcomes, recorded)
+    ops.evaluate_decisions(checked, recorded).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
